@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 import tempfile
@@ -48,6 +49,11 @@ def duck(root_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, str) and v.startswith("{"):
+        try:
+            return ("json", tuple(sorted(json.loads(v).items())))
+        except ValueError:
+            return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -59,7 +65,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).normalize()
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
