@@ -48,13 +48,23 @@ def assert_unique_keys(df: DataFrame, keys) -> None:
         raise DuplicateKeyError(f"merge source repeats key {dup[0].asDict()}")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys, check_unique: bool = True) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys, check_unique: bool = True,
+           null_safe: bool = False) -> DataFrame:
     """Matching keys take the source row, other source rows are inserted.
-    A null key never matches.  Type-1 dimension update when used on a
-    dimension."""
+    A null key never matches unless ``null_safe`` (then null is one key
+    value, as for group-by results).  Type-1 dimension update when used on
+    a dimension."""
     k = _keys(keys)
     if check_unique:
         assert_unique_keys(source.filter(" AND ".join(f"`{c}` IS NOT NULL" for c in k)), k)
+    if null_safe:
+        s = source.select(*[F.col(c).alias(f"__s_{c}") for c in k])
+        cond = None
+        for c in k:
+            e = target[c].eqNullSafe(s[f"__s_{c}"])
+            cond = e if cond is None else cond & e
+        kept = target.join(s, cond, "left_anti")
+        return kept.unionByName(source.select(*target.columns))
     kept = target.join(source.select(*k), k, "left_anti")
     return kept.unionByName(source.select(*target.columns))
 

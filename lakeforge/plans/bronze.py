@@ -228,6 +228,15 @@ def land_product_json_job(spark: SparkSession, root: str) -> DataFrame:
     return files.read_json(spark, path, src.schema, multiline=True)
 
 
+def read_landing_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders landed as headered CSV (landing time as microsecond text, nulls
+    as empty fields) and read back as text columns, no schema, no inference."""
+    src = read_table(spark, root, "order_feed")
+    path = new_work_path(spark, "orders_csv")
+    files.write_csv(src.withColumn("ingested_at", F.date_format("ingested_at", "yyyy-MM-dd HH:mm:ss.SSSSSS")), path)
+    return files.read_csv(spark, path)
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
 _AT = "TIMESTAMP '2025-07-01 00:00:00'"
@@ -300,3 +309,6 @@ SELECT product_id, product_name, category, specs.warranty_months AS warranty_mon
 LAND_ADDRESS_CSV_SQL = "SELECT * FROM address_feed"
 
 LAND_PRODUCT_JSON_SQL = "SELECT * FROM product_feed"
+
+READ_LANDING_CSV_SQL = """
+SELECT * REPLACE (strftime(ingested_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f') AS ingested_at) FROM order_feed"""

@@ -36,6 +36,13 @@ def silver_order_expectations():
     ]
 
 
+def silver_order_rows(order_feed: DataFrame) -> DataFrame:
+    """The silver rules without counting: rows lacking an order or customer
+    id dropped, channel normalized.  Usable on a stream as well."""
+    kept = order_feed.filter(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
+    return kept.withColumn("channel_clean", normalize_label("order_channel"))
+
+
 def silver_orders(order_feed: DataFrame):
     """Silver orders (rows failing a drop rule removed, channel normalized)
     and the Observation holding every rule's processed and failed counts."""
