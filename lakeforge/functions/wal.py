@@ -57,6 +57,35 @@ def field_timestamp(data, name: str) -> Column:
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in WAL_TIME_FORMATS])
 
 
+# One field: name, any bracketed type name, then a quoted value ('' inside
+# for a quote) or a bare token.  Group 1 is the name, group 2 the raw value.
+FIELD_PATTERN = r"(?:^|\s)(\w+)\[[^\]]*\]:('(?:[^']|'')*'|[^\s']+)"
+
+
+def field_arrays(data="data") -> tuple[Column, Column]:
+    """All field names and raw values of a change row, in two regex passes
+    (instead of one pass per wanted field)."""
+    d = _col(data)
+    return F.regexp_extract_all(d, F.lit(FIELD_PATTERN), 1), F.regexp_extract_all(d, F.lit(FIELD_PATTERN), 2)
+
+
+def raw_from_arrays(names: Column, values: Column, name: str) -> Column:
+    """Raw value of the first field called ``name``, else null."""
+    pos = F.array_position(names, name)
+    return F.when(pos > 0, F.try_element_at(values, pos.cast("int")))
+
+
+def unquote(raw: Column) -> Column:
+    """Quoted text without its quotes and with '' read as one quote; the
+    bare word null is null; other bare tokens stay as written."""
+    inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), "''", "'")
+    return F.when(raw.startswith("'"), inner).when(raw == "null", F.lit(None)).otherwise(raw)
+
+
+def to_wal_timestamp(text: Column) -> Column:
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in WAL_TIME_FORMATS])
+
+
 def lsn_parts(lsn="lsn") -> tuple[Column, Column]:
     """High and low 32-bit halves of ``hi/lo`` hex text as longs; ordering
     by (high, low) is ordering by ``high * 2^32 + low``."""

@@ -91,10 +91,17 @@ def _range_bounds(df: DataFrame, col: str, buckets: int, sample_rows: int = 100_
 
 
 def _bucket(col: str, bounds: list) -> Column:
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < F.col(col))).cast("int")
+    """Number of boundaries below the value, as a balanced tree of
+    comparisons: log2(len(bounds)) comparisons per row, all in codegen."""
+    c = F.col(col)
+
+    def node(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(F.lit(bounds[mid]) < c, node(mid + 1, hi)).otherwise(node(lo, mid))
+
+    return node(0, len(bounds)).cast("int")
 
 
 def z_value(a: Column, b: Column, bits: int) -> Column:
@@ -108,7 +115,7 @@ def z_value(a: Column, b: Column, bits: int) -> Column:
 
 
 def cluster_by(df: DataFrame, cols: Sequence[str], n_files: int, target: str, mode: str = "errorifexists",
-               bits: int = 8) -> None:
+               bits: int | None = None) -> None:
     """Z-order layout on two columns: each column is cut into 2^bits range
     buckets from sampled boundaries, bucket numbers are bit-interleaved, and
     rows are range-partitioned on that value into about ``n_files`` files,
@@ -116,6 +123,8 @@ def cluster_by(df: DataFrame, cols: Sequence[str], n_files: int, target: str, mo
     With ``mode='append'`` a new batch is clustered on its own and added
     (new columns merge on read)."""
     a, b = cols
+    # resolution well above the file count: 2 extra bits per column beyond sqrt(n_files)
+    bits = bits or max(2, math.ceil(math.log2(max(n_files, 2)) / 2) + 2)
     buckets = 1 << bits
     ba, bb = _range_bounds(df, a, buckets), _range_bounds(df, b, buckets)
     keyed = df.withColumns({"__ba": _bucket(a, ba), "__bb": _bucket(b, bb)})

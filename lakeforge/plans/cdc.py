@@ -35,11 +35,20 @@ def parse_wal_events(wal_rows: DataFrame, key: str = "order_id") -> DataFrame:
 
 
 def decode_wal_rows(wal_rows: DataFrame) -> DataFrame:
-    """Every order field decoded to its type; absent fields are null."""
-    cols = [wal.field_timestamp("data", c).alias(c) if c in ORDER_TIME_COLUMNS else wal.field_text("data", c).alias(c)
-            for c in ORDER_COLUMNS]
-    return (wal_rows.filter(~wal.is_transaction_marker())
-            .select("lsn", "xid", wal.operation().alias("_cdc_op"), *cols))
+    """Every order field decoded to its type; absent fields are null.
+
+    Field names and raw values are pulled out once per row (two regex
+    passes), then each column is looked up by name; the separate
+    projection keeps the regex work from being repeated per column.
+    """
+    names, values = wal.field_arrays("data")
+    fields = (wal_rows.filter(~wal.is_transaction_marker())
+              .select("lsn", "xid", wal.operation().alias("_cdc_op"), names.alias("__n"), values.alias("__v")))
+    cols = []
+    for c in ORDER_COLUMNS:
+        text = wal.unquote(wal.raw_from_arrays(F.col("__n"), F.col("__v"), c))
+        cols.append((wal.to_wal_timestamp(text) if c in ORDER_TIME_COLUMNS else text).alias(c))
+    return fields.select("lsn", "xid", "_cdc_op", *cols)
 
 
 def order_events(wal_rows: DataFrame) -> DataFrame:

@@ -205,6 +205,57 @@ def payment_column_summary_job(spark: SparkSession, root: str) -> DataFrame:
                  F.min("paid_at").alias("first_paid_at"), F.max("paid_at").alias("last_paid_at"))
 
 
+# ------------------------------------------------------------ payment reconciliation
+
+def payment_order_reconciliation(order_feed, order_lines, payment_feed) -> DataFrame:
+    """Per current order: value of its sold lines, successfully paid amount,
+    their difference and a status (match, underpaid, overpaid, unpaid).
+
+    Both sides are summed per order before the join, so a customer or
+    product hot spot never reaches the join.
+    """
+    orders = current_orders(order_feed).select("order_id")
+    status = normalize_label("status")
+    paid = (payment_feed.distinct().filter((status == "SUCCESS") & F.col("amount").isNotNull())
+            .groupBy("order_id").agg(F.sum("amount").alias("paid")))
+    joined = orders.join(order_revenue(order_lines), "order_id", "left").join(paid, "order_id", "left")
+    total = F.coalesce("revenue", F.lit(0)).cast(MONEY)
+    paid_total = F.coalesce("paid", F.lit(0)).cast(MONEY)
+    out = joined.select("order_id", total.alias("order_total"), paid_total.alias("paid_total"))
+    diff = (F.col("paid_total") - F.col("order_total")).cast(MONEY)
+    state = (F.when((F.col("paid_total") == 0) & (F.col("order_total") > 0), "unpaid")
+             .when(diff == 0, "match").when(diff < 0, "underpaid").otherwise("overpaid"))
+    return out.withColumn("difference", diff).withColumn("status", state)
+
+
+def payment_order_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    return payment_order_reconciliation(_t(spark, root, "order_feed"), _t(spark, root, "order_lines"),
+                                        _t(spark, root, "payment_feed"))
+
+
+# ------------------------------------------------------------ delivery performance
+
+def delivery_performance(order_feed: DataFrame) -> DataFrame:
+    """Per normalized shipping tier: orders, delivered, on time (delivered
+    no later than expected), late, undelivered, mean days to delivery."""
+    from lakeforge.functions.dates import parse_timestamp
+    o = current_orders(order_feed).select(
+        normalize_label("shipping_tier_id").alias("shipping_tier"), "order_ts",
+        parse_timestamp("expected_delivery_date").alias("expected"),
+        parse_timestamp("actual_delivery_date").alias("actual"))
+    days = (F.unix_seconds("actual") - F.unix_seconds("order_ts")) / F.lit(86400.0)
+    return o.groupBy("shipping_tier").agg(
+        F.count(F.lit(1)).alias("orders"), F.count("actual").alias("delivered"),
+        F.count_if(F.col("actual") <= F.col("expected")).alias("on_time"),
+        F.count_if(F.col("actual") > F.col("expected")).alias("late"),
+        F.count_if(F.col("actual").isNull()).alias("undelivered"),
+        F.avg(days).alias("avg_delivery_days"))
+
+
+def delivery_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_performance(_t(spark, root, "order_feed"))
+
+
 # ------------------------------------------------------------ table counts
 
 LANDING_TABLES = ("customer_feed", "address_feed", "product_feed", "order_feed", "order_lines",
@@ -311,3 +362,32 @@ FROM payment_feed
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in LANDING_TABLES)
+
+PAYMENT_ORDER_RECONCILIATION_SQL = """
+WITH o AS (SELECT order_id FROM ({cur})),
+r AS (SELECT order_id, sum(quantity * unit_price) AS revenue FROM ({sold}) GROUP BY 1),
+p AS (SELECT order_id, sum(amount) AS paid FROM (SELECT DISTINCT * FROM payment_feed)
+      WHERE upper(trim(status)) = 'SUCCESS' AND amount IS NOT NULL GROUP BY 1),
+j AS (SELECT o.order_id, coalesce(r.revenue, 0)::DECIMAL(28,2) AS order_total,
+             coalesce(p.paid, 0)::DECIMAL(28,2) AS paid_total
+      FROM o LEFT JOIN r ON r.order_id = o.order_id LEFT JOIN p ON p.order_id = o.order_id)
+SELECT *, (paid_total - order_total)::DECIMAL(28,2) AS difference,
+       CASE WHEN paid_total = 0 AND order_total > 0 THEN 'unpaid' WHEN paid_total = order_total THEN 'match'
+            WHEN paid_total < order_total THEN 'underpaid' ELSE 'overpaid' END AS status
+FROM j""".format(cur=SQL_CURRENT_ORDERS, sold=SQL_SOLD_LINES)
+
+
+def _delivery_sql():
+    from lakeforge.plans.retail import SQL_ORDER_TS
+    exp, act = SQL_ORDER_TS.format(c="expected_delivery_date"), SQL_ORDER_TS.format(c="actual_delivery_date")
+    return f"""
+WITH o AS (SELECT upper(trim(shipping_tier_id)) AS shipping_tier, order_ts, {exp} AS expected, {act} AS actual
+           FROM ({SQL_CURRENT_ORDERS}))
+SELECT shipping_tier, count(*) AS orders, count(actual) AS delivered,
+       count(*) FILTER (WHERE actual <= expected) AS on_time, count(*) FILTER (WHERE actual > expected) AS late,
+       count(*) FILTER (WHERE actual IS NULL) AS undelivered,
+       avg((epoch(actual) - epoch(order_ts)) / 86400.0) AS avg_delivery_days
+FROM o GROUP BY 1"""
+
+
+DELIVERY_PERFORMANCE_SQL = _delivery_sql()
