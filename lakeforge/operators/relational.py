@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 # Lookups above this many rows are joined with a shuffle instead of being
 # broadcast; the bound is checked at run time, never assumed.
@@ -24,15 +25,38 @@ def _order(order_by: Sequence) -> list[Column]:
     return out
 
 
-def latest_per_key(df: DataFrame, keys, order_by: Sequence) -> DataFrame:
+def _orderable(dtype) -> bool:
+    if isinstance(dtype, MapType):
+        return False
+    if isinstance(dtype, ArrayType):
+        return _orderable(dtype.elementType)
+    if isinstance(dtype, StructType):
+        return all(_orderable(f.dataType) for f in dtype.fields)
+    return True
+
+
+def tie_breakers(df: DataFrame, used: Sequence[str]) -> list[Column]:
+    """The remaining orderable columns, descending with nulls last, so that
+    picking one row per key is a total order."""
+    return [F.col(f.name).desc_nulls_last() for f in df.schema.fields
+            if f.name not in used and _orderable(f.dataType)]
+
+
+def latest_per_key(df: DataFrame, keys, order_by: Sequence, tie_break: bool = True) -> DataFrame:
     """Keep one row per key: the first in ``order_by`` (strings mean
-    descending, nulls last; pass Columns for other orders).
+    descending, nulls last; pass Columns for other orders).  With
+    ``tie_break`` the other columns decide remaining ties, so the pick is
+    deterministic.
 
     Written as ``row_number() == 1`` so Catalyst plans a partial group limit
     before the shuffle: a hot key is cut to one row per input partition
     before it is exchanged.
     """
-    w = Window.partitionBy(*_cols(keys)).orderBy(*_order(order_by))
+    order = _order(order_by)
+    if tie_break:
+        # columns already in order_by may repeat here; that cannot change the pick
+        order += tie_breakers(df, _cols(keys) + [o for o in order_by if isinstance(o, str)])
+    w = Window.partitionBy(*_cols(keys)).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 

@@ -26,7 +26,7 @@ def scd2_history(rows: DataFrame, key: str, tracked: Sequence[str], order_by: Se
     last wins; each version ends where the next starts.  One window pass per
     step, partitioned by key.
     """
-    w = Window.partitionBy(key).orderBy(*order_by)
+    w = Window.partitionBy(key).orderBy(*order_by, *tracked)  # tracked columns break ties
     same = None
     for c in tracked:
         eq = F.col(c).eqNullSafe(F.lag(c).over(w))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators.relational import drop_duplicates
 from lakeforge.operators.schema import explode_array, promote_rescued, rescue_columns
-from lakeforge.plans.retail import latest_products
+from lakeforge.plans.retail import SQL_LATEST_PRODUCTS, latest_products
 from lakeforge.session import new_work_path, read_table, shared_dir
 from lakeforge.sources import files, loads
 
@@ -145,6 +145,11 @@ def publish_table_job(spark: SparkSession, root: str, name: str = "bronze.suppli
     defined again on the path reads the same rows."""
     from lakeforge.session import path_exists
     src = read_table(spark, root, "supplier_list")
+    if spark.catalog.tableExists(name):
+        kind = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if kind.get("Type") != "EXTERNAL":
+            raise RuntimeError(f"{name} already exists as a managed table")
+        spark.sql(f"DROP TABLE {name}")  # an external table: only its definition goes, files stay
     managed = publish_table(src, name, comment="supplier list, managed")
     spark.sql(f"DROP TABLE {name}")
     if managed["location"] and path_exists(spark, managed["location"]):
@@ -291,9 +296,7 @@ FROM order_feed"""
 
 PROMOTE_RESCUED_FIELDS_SQL = "SELECT * FROM order_feed"
 
-LATEST_PRODUCT_VERSIONS_SQL = """
-SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC NULLS LAST,
-       list_price DESC NULLS LAST, product_name DESC NULLS LAST) AS rn FROM product_feed) WHERE rn = 1"""
+LATEST_PRODUCT_VERSIONS_SQL = SQL_LATEST_PRODUCTS
 
 DROP_DUPLICATE_LINES_SQL = "SELECT DISTINCT * FROM order_lines"
 

@@ -12,7 +12,7 @@ from lakeforge.functions import wal
 from lakeforge.functions.dates import parse_timestamp
 from lakeforge.operators import changes as ch
 from lakeforge.operators.relational import snapshot_diff
-from lakeforge.plans.retail import SQL_LATEST_PRODUCTS, SQL_ORDER_TS, current_orders, latest_products
+from lakeforge.plans.retail import ORDER_TIES, SQL_LATEST_PRODUCTS, SQL_ORDER_TS, current_orders, latest_products
 from lakeforge.session import new_work_path, read_table, write_text_file
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "shipping_date", "expected_delivery_date",
@@ -338,8 +338,8 @@ FROM (SELECT DISTINCT lsn, xid, data FROM order_wal
       WHERE regexp_matches(data, '^table public\\.orders: (INSERT|UPDATE|DELETE):'))"""
 
 _SQL_SNAPSHOT = "SELECT " + ", ".join(
-    SQL_ORDER_TS.format(c=c) + f" AS {c}" if c in ORDER_TIME_COLUMNS else c for c in ORDER_COLUMNS) + """
-FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC, source_file DESC NULLS LAST) rn
+    SQL_ORDER_TS.format(c=c) + f" AS {c}" if c in ORDER_TIME_COLUMNS else c for c in ORDER_COLUMNS) + f"""
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC, source_file DESC NULLS LAST{ORDER_TIES}) rn
       FROM order_feed WHERE order_id IS NOT NULL) WHERE rn = 1"""
 
 ORDERS_CHANGE_LOG_SQL = f"""

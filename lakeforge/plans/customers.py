@@ -18,6 +18,7 @@ from lakeforge.functions.text import (format_phone, full_name, is_blank, is_vali
                                       mask_all_but_last, phone_text, repair_email, sha256_hex)
 from lakeforge.operators.quality import issue_summary, split_quarantine, tag_first_failure
 from lakeforge.operators.relational import latest_per_key
+from lakeforge.plans.retail import CUSTOMER_TIES
 from lakeforge.session import new_work_path, read_table
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
@@ -231,6 +232,8 @@ def issue_counts(tagged: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
+
+
 def _sql_date(c: str) -> str:
     return (f"(CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
             f"THEN try_strptime({c}, '%Y-%m-%d')::DATE END)")
@@ -277,7 +280,7 @@ SELECT *, TIMESTAMP '2025-07-01 00:00:00' AS _quarantine_ts FROM ({SQL_REPAIRED_
 
 SILVER_CUSTOMERS_SQL = f"""
 WITH c AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
-             ORDER BY ingested_at DESC, source_file DESC NULLS LAST) AS rn
+             ORDER BY ingested_at DESC, source_file DESC NULLS LAST{CUSTOMER_TIES}) AS rn
            FROM ({SQL_REPAIRED_TAGGED}) WHERE _dq_issue IS NULL) WHERE rn = 1)
 SELECT CASE WHEN {_sql_date('registration_date')} IS NULL THEN sha256(customer_id)
             ELSE sha256(customer_id || '|' || strftime({_sql_date('registration_date')}, '%Y-%m-%d')) END AS customer_sk,

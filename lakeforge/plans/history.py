@@ -157,7 +157,8 @@ m AS (SELECT customer_id, email, phone_number, row_number() OVER w AS rn,
         CASE WHEN row_number() OVER w = 1
              THEN coalesce({_sql_date('registration_date')}, (ingested_at AT TIME ZONE 'UTC')::DATE)
              ELSE (ingested_at AT TIME ZONE 'UTC')::DATE END AS s
-      FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY ingested_at, source_file NULLS FIRST)),
+      FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY ingested_at, source_file NULLS FIRST, email NULLS FIRST,
+                                                    phone_number NULLS FIRST)),
 v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, s ORDER BY rn DESC) dr
                      FROM m WHERE opens) WHERE dr = 1)
 SELECT sha256(customer_id || '|' || strftime(s, '%Y-%m-%d')) AS customer_sk, customer_id, email, phone_number,

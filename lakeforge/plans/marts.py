@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions.text import normalize_label
 from lakeforge.operators.relational import lookup_join
-from lakeforge.plans.retail import (MONEY, SQL_CURRENT_ORDERS, SQL_LATEST_PRODUCTS, SQL_SOLD_LINES,
+from lakeforge.plans.retail import (ADDRESS_TIES, MONEY, SQL_CURRENT_ORDERS, SQL_LATEST_PRODUCTS, SQL_SOLD_LINES,
                                     current_orders, latest_addresses, latest_products, line_value,
                                     order_revenue, sold_lines)
 from lakeforge.session import read_table
@@ -326,11 +326,11 @@ FROM r LEFT JOIN ({prod}) p ON p.product_id = r.product_id WHERE r.rank <= 10
 LOCATION_REVENUE_SQL = """
 WITH o AS ({cur}), rev AS (SELECT order_id, sum(quantity * unit_price) AS revenue FROM ({sold}) GROUP BY 1),
 a AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
-       ORDER BY updated_at DESC NULLS LAST, address_id DESC NULLS LAST) AS rn
+       ORDER BY updated_at DESC NULLS LAST, address_id DESC NULLS LAST{ties}) AS rn
        FROM address_feed WHERE customer_id IS NOT NULL) WHERE rn = 1)
 SELECT a.state, upper(trim(a.city)) AS city, count(*) AS orders, coalesce(sum(rev.revenue), 0)::DECIMAL(28,2) AS revenue
 FROM o LEFT JOIN rev ON rev.order_id = o.order_id LEFT JOIN a ON a.customer_id = o.customer_id GROUP BY 1, 2
-""".format(cur=SQL_CURRENT_ORDERS, sold=SQL_SOLD_LINES)
+""".format(cur=SQL_CURRENT_ORDERS, sold=SQL_SOLD_LINES, ties=ADDRESS_TIES)
 
 SUPPLIER_CONTRIBUTION_SQL = """
 WITH p AS ({prod}),

@@ -12,7 +12,7 @@ from lakeforge.functions.dates import ORDER_TIME_FORMATS, parse_timestamp, withi
 from lakeforge.functions.text import normalize_label
 from lakeforge.operators import quality
 from lakeforge.operators.relational import latest_per_key, sort_limit
-from lakeforge.plans.retail import (SQL_CURRENT_ORDERS, SQL_LATEST_CUSTOMERS, SQL_ORDER_TS,
+from lakeforge.plans.retail import (ORDER_TIES, SQL_CURRENT_ORDERS, SQL_LATEST_CUSTOMERS, SQL_ORDER_TS,
                                     current_orders, latest_customers)
 from lakeforge.session import new_work_path, read_table
 
@@ -288,9 +288,9 @@ LANDING_SCHEMA_DRIFT_SQL = " UNION ALL ".join(
 
 INSERT_IF_ABSENT_SQL = f"""
 WITH t AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id
-             ORDER BY ingested_at DESC, source_file DESC NULLS LAST) rn FROM order_feed
+             ORDER BY ingested_at DESC, source_file DESC NULLS LAST{ORDER_TIES}) rn FROM order_feed
              WHERE order_id IS NOT NULL AND ingested_at < TIMESTAMPTZ '2025-01-01 00:00:00+00') WHERE rn = 1),
 i AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id
-             ORDER BY ingested_at DESC, source_file DESC NULLS LAST) rn FROM order_feed
+             ORDER BY ingested_at DESC, source_file DESC NULLS LAST{ORDER_TIES}) rn FROM order_feed
              WHERE order_id IS NOT NULL AND ingested_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00') WHERE rn = 1)
 SELECT * FROM t UNION ALL SELECT * FROM i WHERE order_id NOT IN (SELECT order_id FROM t)"""

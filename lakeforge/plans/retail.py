@@ -65,6 +65,19 @@ def latest_addresses(address_feed: DataFrame) -> DataFrame:
 
 
 # DuckDB text shared by the reference SQL of the retail jobs.
+
+
+def sql_ties(*cols: str) -> str:
+    """Tie-break ORDER BY items matching :func:`latest_per_key`."""
+    return "".join(f", {c} DESC NULLS LAST" for c in cols)
+
+
+ORDER_TIES = sql_ties("customer_id", "order_date", "shipping_date", "expected_delivery_date", "actual_delivery_date",
+                      "shipping_tier_id", "supplier_id", "order_channel")
+CUSTOMER_TIES = sql_ties("first_name", "last_name", "email", "phone_number", "date_of_birth", "registration_date",
+                         "preferred_payment_method_id")
+PRODUCT_TIES = sql_ties("product_name", "category", "brand", "specs", "tags", "supplier_info", "list_price")
+ADDRESS_TIES = sql_ties("address_line1", "city", "state", "country")
 SQL_ORDER_TS = ("coalesce(try_strptime({c}, '%Y-%m-%d %H:%M:%S%z'), "
                 "try_strptime({c}, '%d-%m-%Y %H:%M')::TIMESTAMPTZ, "
                 "try_strptime({c}, '%d-%m-%Y')::TIMESTAMPTZ)")
@@ -72,18 +85,18 @@ SQL_ORDER_TS = ("coalesce(try_strptime({c}, '%Y-%m-%d %H:%M:%S%z'), "
 SQL_CURRENT_ORDERS = f"""
 SELECT * EXCLUDE (rn), {SQL_ORDER_TS.format(c='order_date')} AS order_ts FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC NULLS LAST,
-                                source_file DESC NULLS LAST) AS rn
+                                source_file DESC NULLS LAST{ORDER_TIES}) AS rn
   FROM order_feed WHERE order_id IS NOT NULL) WHERE rn = 1"""
 
 SQL_SOLD_LINES = """
 SELECT DISTINCT * FROM order_lines WHERE quantity > 0 AND unit_price IS NOT NULL"""
 
-SQL_LATEST_PRODUCTS = """
+SQL_LATEST_PRODUCTS = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC NULLS LAST,
-         list_price DESC NULLS LAST, product_name DESC NULLS LAST) AS rn FROM product_feed) WHERE rn = 1"""
+         list_price DESC NULLS LAST, product_name DESC NULLS LAST{PRODUCT_TIES}) AS rn FROM product_feed) WHERE rn = 1"""
 
-SQL_LATEST_CUSTOMERS = """
+SQL_LATEST_CUSTOMERS = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY ingested_at DESC NULLS LAST,
-         source_file DESC NULLS LAST) AS rn FROM customer_feed WHERE customer_id IS NOT NULL) WHERE rn = 1"""
+         source_file DESC NULLS LAST{CUSTOMER_TIES}) AS rn FROM customer_feed WHERE customer_id IS NOT NULL) WHERE rn = 1"""
