@@ -60,15 +60,17 @@ def point_in_time_join(facts: DataFrame, dim: DataFrame, key: str, day_col: str,
     return facts.join(d, cond, "left").drop("__k", "__s", "__e")
 
 
-def daily_as_of(ranges: DataFrame, key: str, day_col: str, value_cols: Sequence[str], last_day) -> DataFrame:
-    """Expand dated values to one row per (key, calendar day): each day gets
-    the values of the greatest ``day_col`` on or before it, up to
-    ``last_day``.  Its size is keys x days of the calendar, independent of
-    how many facts are later joined to it, which turns an as-of join into an
-    equi-join."""
+def daily_as_of(ranges: DataFrame, key: str, day_col: str, value_cols: Sequence[str]) -> DataFrame:
+    """Expand dated values to one row per (key, calendar day) from each
+    key's first to last dated row: each day gets the values of the greatest
+    ``day_col`` on or before it.  Also returns ``__last`` (the key's last
+    dated day), so days after it can be clipped to it.  Its size is keys x
+    days of the calendar, independent of how many facts are later joined
+    to it, which turns an as-of join into an equi-join."""
     w = Window.partitionBy(key).orderBy(day_col)
     nxt = F.lead(day_col).over(w)
-    end = F.coalesce(F.date_sub(nxt, 1), F.greatest(F.col(day_col), F.lit(last_day).cast("date")))
-    spans = ranges.select(key, day_col, *value_cols, end.alias("__end"))
-    return spans.select(key, F.col(day_col).alias("__valid_from"), *value_cols,
+    last = F.max(day_col).over(Window.partitionBy(key))
+    spans = ranges.select(key, day_col, *value_cols, F.coalesce(F.date_sub(nxt, 1), F.col(day_col)).alias("__end"),
+                          last.alias("__last"))
+    return spans.select(key, F.col(day_col).alias("__valid_from"), *value_cols, "__last",
                         F.explode(F.sequence(F.col(day_col), F.col("__end"))).alias("__day"))

@@ -125,13 +125,16 @@ def convert_order_currency(order_feed, order_lines, rates: DataFrame, targets=DE
     orders = current_orders(order_feed).select("order_id", F.to_date("order_ts").alias("order_day"))
     totals = sold_lines(order_lines).groupBy("order_id").agg(F.sum(line_value()).cast(MONEY).alias("total_inr"))
     per_order = orders.join(totals, "order_id")
-    last_day = per_order.agg(F.max("order_day")).first()[0]
     wanted = rates.filter(F.col("target_currency").isin(*targets))
-    daily = daily_as_of(wanted, "target_currency", "rate_date", ["exchange_rate"], last_day).select(
-        "target_currency", F.col("__day").alias("order_day"), F.col("__valid_from").alias("rate_date"),
-        "exchange_rate")
+    daily = daily_as_of(wanted, "target_currency", "rate_date", ["exchange_rate"])
+    last = daily.select("target_currency", "__last").distinct()
+    calendar = daily.select("target_currency", F.col("__day").alias("__key_day"),
+                            F.col("__valid_from").alias("rate_date"), "exchange_rate")
     expanded = per_order.select("*", F.explode(F.array(*[F.lit(t) for t in targets])).alias("target_currency"))
-    joined = lookup_join(expanded, daily, ["target_currency", "order_day"], "left")
+    # days after a currency's last rate use that last rate
+    keyed = lookup_join(expanded, last, "target_currency", "left").withColumn(
+        "__key_day", F.when(F.col("order_day").isNotNull(), F.least(F.col("order_day"), F.col("__last"))))
+    joined = lookup_join(keyed, calendar, ["target_currency", "__key_day"], "left")
     return joined.select("order_id", "order_day", "total_inr", "target_currency", "rate_date", "exchange_rate",
                          (F.col("total_inr").cast("double") * F.col("exchange_rate")).alias("amount"))
 

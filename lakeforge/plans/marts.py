@@ -15,7 +15,7 @@ from lakeforge.operators.relational import lookup_join
 from lakeforge.plans.retail import (ADDRESS_TIES, MONEY, SQL_CURRENT_ORDERS, SQL_LATEST_PRODUCTS, SQL_SOLD_LINES,
                                     current_orders, latest_addresses, latest_products, line_value,
                                     order_revenue, sold_lines)
-from lakeforge.session import read_table
+from lakeforge.session import read_table, shared_dir
 
 
 def _t(spark, root, name):
@@ -116,6 +116,8 @@ def best_sellers(order_lines: DataFrame, product_feed: DataFrame, k: int = 10) -
     top = per_product.orderBy(F.col("units").desc(), F.col("revenue").desc(), F.col("product_id").asc()).limit(k)
     top = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("units").desc(), F.col("revenue").desc(), F.col("product_id").asc())))
+    shared_dir(order_lines.sparkSession)
+    top = top.checkpoint()  # k rows, computed once and used twice below
     names = latest_products(product_feed.join(F.broadcast(top.select("product_id")), "product_id", "left_semi"))
     return (top.join(names.select("product_id", "product_name"), "product_id", "left")
             .select(F.col("rank").cast("int"), "product_id", "product_name", "units", "revenue"))

@@ -14,7 +14,7 @@ from lakeforge.operators import quality
 from lakeforge.operators.relational import latest_per_key, sort_limit
 from lakeforge.plans.retail import (ORDER_TIES, SQL_CURRENT_ORDERS, SQL_LATEST_CUSTOMERS, SQL_ORDER_TS,
                                     current_orders, latest_customers)
-from lakeforge.session import new_work_path, read_table
+from lakeforge.session import new_work_path, path_exists, read_table, shared_dir, write_text_file
 
 ORDER_DATE_COLUMNS = ("order_date", "shipping_date", "expected_delivery_date", "actual_delivery_date")
 
@@ -80,7 +80,19 @@ def expect_fail_orders(order_feed: DataFrame, target: str, min_rows: int = 1) ->
 
 
 def expect_fail_orders_job(spark: SparkSession, root: str, min_rows: int = 1) -> DataFrame:
-    return expect_fail_orders(_orders(spark, root), new_work_path(spark, "orders_checked"), min_rows)
+    """The guarded target after the update attempt.  When a rule fails the
+    update is aborted before writing: the error text is kept beside the
+    target and the target's previous contents (none on a first run) are
+    returned."""
+    feed = _orders(spark, root)
+    target = new_work_path(spark, "orders_checked")
+    try:
+        return expect_fail_orders(feed, target, min_rows)
+    except quality.ExpectationFailed as exc:
+        write_text_file(spark, f"{target}.rejected.txt", str(exc))
+        if path_exists(spark, target):
+            return spark.read.parquet(target)
+        return spark.createDataFrame([], feed.schema)
 
 
 def gold_orders_by_channel(silver: DataFrame) -> DataFrame:
@@ -156,6 +168,8 @@ def top_customers(order_feed: DataFrame, customer_feed: DataFrame, k: int = 10)
     """
     counts = order_feed.groupBy("customer_id").agg(F.count("order_id").alias("order_count"))
     top = sort_limit(counts, [F.col("order_count").desc(), F.col("customer_id").asc_nulls_first()], k)
+    shared_dir(order_feed.sparkSession)
+    top = top.checkpoint()  # k rows, computed once and used twice below
     names = latest_customers(customer_feed.join(F.broadcast(top.select("customer_id")), "customer_id", "left_semi"))
     out = top.join(names.select("customer_id", "first_name", "last_name"), "customer_id", "left")
     return out.select("customer_id", "first_name", "last_name", "order_count").orderBy(
