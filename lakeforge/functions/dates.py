@@ -26,10 +26,29 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Text shapes of the order time formats, tested before parsing so that a
+# parse is only attempted with the pattern that can read the text (failed
+# parse attempts are far more expensive than a regex test).
+ORDER_TIME_SHAPES = {
+    "yyyy-MM-dd HH:mm:ssXXX": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([+-][0-9]{2}:[0-9]{2}|Z)$",
+    "dd-MM-yyyy HH:mm": r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}$",
+    "dd-MM-yyyy": r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$",
+}
+
+
 def parse_timestamp(c, formats=ORDER_TIME_FORMATS) -> Column:
-    """First format that parses the whole text, else null (session zone UTC)."""
+    """First format that parses the whole text, else null (session zone UTC).
+
+    Known formats are dispatched by text shape; a text of the right shape
+    that is not a real date (such as 31-02-2024) falls through to the next
+    format, as a plain first-match would."""
     col = _col(c)
-    return F.coalesce(*[F.try_to_timestamp(col, F.lit(fmt)) for fmt in formats])
+    attempts = []
+    for fmt in formats:
+        parsed = F.try_to_timestamp(col, F.lit(fmt))
+        shape = ORDER_TIME_SHAPES.get(fmt)
+        attempts.append(F.when(col.rlike(shape), parsed) if shape else parsed)
+    return F.coalesce(*attempts)
 
 
 def strict_date(c) -> Column:

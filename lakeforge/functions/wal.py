@@ -83,7 +83,11 @@ def unquote(raw: Column) -> Column:
 
 
 def to_wal_timestamp(text: Column) -> Column:
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in WAL_TIME_FORMATS])
+    """Decoder timestamp text: the offset is first widened to ``+hh:mm``
+    so one pattern with optional fractional seconds reads every form."""
+    widened = F.regexp_replace(text, r"([+-][0-9]{2})$", "$1:00")
+    widened = F.regexp_replace(widened, r"([+-][0-9]{2})([0-9]{2})$", "$1:$2")
+    return F.try_to_timestamp(widened, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"))
 
 
 def lsn_parts(lsn="lsn") -> tuple[Column, Column]:

@@ -84,6 +84,17 @@ def sort_limit(df: DataFrame, order_by: Sequence, n: int | None = None, offset:
     return out
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least ``min_partitions`` tasks (default:
+    the cluster's parallelism) when the input arrives in fewer partitions,
+    as a small or unsplittable file does.  Used before CPU-heavy per-row
+    work such as text decoding; a large input is left as it is."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.  Reads at most
     ``max_rows + 1`` rows, so the check costs little even on a large input."""

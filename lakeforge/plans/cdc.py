@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions import wal
 from lakeforge.functions.dates import parse_timestamp
 from lakeforge.operators import changes as ch
-from lakeforge.operators.relational import snapshot_diff
+from lakeforge.operators.relational import snapshot_diff, spread
 from lakeforge.plans.retail import ORDER_TIES, SQL_LATEST_PRODUCTS, SQL_ORDER_TS, current_orders, latest_products
 from lakeforge.session import new_work_path, read_table, write_text_file
 
@@ -30,32 +30,37 @@ def parse_wal_events(wal_rows: DataFrame, key: str = "order_id") -> DataFrame:
     """Change rows only, with operation word and the quoted key value."""
     raw = wal.raw_field("data", key)
     key_col = F.when(raw.startswith("'"), wal.field_text("data", key))
-    return (wal_rows.filter(~wal.is_transaction_marker())
+    return (spread(wal_rows).filter(~wal.is_transaction_marker())
             .select("lsn", "xid", wal.operation().alias("_cdc_op"), key_col.alias(key), "data"))
 
 
-def decode_wal_rows(wal_rows: DataFrame) -> DataFrame:
+def decode_wal_rows(wal_rows: DataFrame, keep=()) -> DataFrame:
     """Every order field decoded to its type; absent fields are null.
 
     Field names and raw values are pulled out once per row (two regex
-    passes), then each column is looked up by name; the separate
-    projection keeps the regex work from being repeated per column.
+    passes); each wanted field is then looked up, unquoted and typed in its
+    own projection step, so no lookup is repeated inside another
+    expression.
     """
     names, values = wal.field_arrays("data")
-    fields = (wal_rows.filter(~wal.is_transaction_marker())
-              .select("lsn", "xid", wal.operation().alias("_cdc_op"), names.alias("__n"), values.alias("__v")))
-    cols = []
-    for c in ORDER_COLUMNS:
-        text = wal.unquote(wal.raw_from_arrays(F.col("__n"), F.col("__v"), c))
-        cols.append((wal.to_wal_timestamp(text) if c in ORDER_TIME_COLUMNS else text).alias(c))
-    return fields.select("lsn", "xid", "_cdc_op", *cols)
+    head = ["lsn", "xid", "_cdc_op", *keep]
+    fields = (spread(wal_rows).filter(~wal.is_transaction_marker())
+              .select("lsn", "xid", wal.operation().alias("_cdc_op"), *keep, names.alias("__n"), values.alias("__v")))
+    raw = fields.select(*head, *[wal.raw_from_arrays(F.col("__n"), F.col("__v"), c).alias(c) for c in ORDER_COLUMNS])
+    text = raw.select(*head, *[wal.unquote(F.col(c)).alias(c) for c in ORDER_COLUMNS])
+    return text.select(*head, *[
+        wal.to_wal_timestamp(F.col(c)).alias(c) if c in ORDER_TIME_COLUMNS else F.col(c) for c in ORDER_COLUMNS])
 
 
 def order_events(wal_rows: DataFrame) -> DataFrame:
-    """Distinct change rows of the orders table, decoded, with the lsn halves."""
-    mine = wal_rows.filter(F.col("data").rlike(r"^table public\.orders: (INSERT|UPDATE|DELETE):")).distinct()
+    """Distinct change rows of the orders table, decoded, with the lsn
+    halves.  Rows are decoded where they are read (spread over the cores
+    when the input is a few files) and repeats are dropped afterwards on
+    the raw columns, so the decoding never waits behind a shuffle."""
+    mine = wal_rows.filter(F.col("data").rlike(r"^table public\.orders: (INSERT|UPDATE|DELETE):"))
+    decoded = decode_wal_rows(mine.withColumn("__data", F.col("data")), keep=("__data",))
     hi, lo = wal.lsn_parts("lsn")
-    return decode_wal_rows(mine).withColumns({"__hi": hi, "__lo": lo})
+    return decoded.dropDuplicates(["lsn", "xid", "__data"]).drop("__data").withColumns({"__hi": hi, "__lo": lo})
 
 
 def order_snapshot(order_feed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions.dates import ORDER_TIME_FORMATS, parse_timestamp, within_last
 from lakeforge.functions.text import normalize_label
 from lakeforge.operators import quality
-from lakeforge.operators.relational import latest_per_key, sort_limit
+from lakeforge.operators.relational import latest_per_key, sort_limit, spread
 from lakeforge.plans.retail import (ORDER_TIES, SQL_CURRENT_ORDERS, SQL_LATEST_CUSTOMERS, SQL_ORDER_TS,
                                     current_orders, latest_customers)
 from lakeforge.session import new_work_path, path_exists, read_table, shared_dir, write_text_file
@@ -137,7 +137,7 @@ def orders_per_year_job(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_order_dates_job(spark: SparkSession, root: str) -> DataFrame:
     names = ("order_ts", "shipping_ts", "expected_delivery_ts", "actual_delivery_ts")
-    return _orders(spark, root).select("order_id", "source_file", "ingested_at",
+    return spread(_orders(spark, root)).select("order_id", "source_file", "ingested_at",
                                        *[parse_timestamp(c).alias(n) for c, n in zip(ORDER_DATE_COLUMNS, names)])
 
 
