@@ -140,3 +140,21 @@ def value_counts(df: DataFrame, *cols: str, name: str = "rows") -> DataFrame:
 
 def distinct_values(df: DataFrame, cols) -> DataFrame:
     return df.select(*_cols(cols)).distinct()
+
+
+def dense_ids(values: DataFrame, col: str, name: str = "id") -> DataFrame:
+    """Distinct values of ``col`` numbered 0.. in ascending order, in
+    parallel: range-partition and sort, count rows per partition (one small
+    row per partition), turn the counts into offsets, add the position in
+    the partition.  Ordering by the number is ordering by the value."""
+    from lakeforge.session import shared_dir
+    shared_dir(values.sparkSession)
+    distinct = values.select(col).filter(F.col(col).isNotNull()).distinct()
+    ranged = distinct.repartitionByRange(col).sortWithinPartitions(col)
+    tagged = ranged.select(col, F.spark_partition_id().alias("__pid"),
+                           F.monotonically_increasing_id().alias("__mono")).checkpoint()
+    counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(
+        Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
+    local = F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33)
+    return tagged.join(F.broadcast(offsets), "__pid").select(col, (F.col("__off") + local).alias(name))
