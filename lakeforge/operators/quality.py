@@ -152,3 +152,10 @@ def column_summary(df: DataFrame, value: str, time: str) -> DataFrame:
                   F.min(value).alias(f"min_{value}"), F.max(value).alias(f"max_{value}"),
                   F.avg(F.col(value).cast("double")).alias(f"avg_{value}"),
                   F.min(time).alias(f"first_{time}"), F.max(time).alias(f"last_{time}"))
+
+
+def revalidate(df: DataFrame, value: str, is_valid, repair) -> DataFrame:
+    """One row: values failing ``is_valid`` before ``repair`` and those
+    still failing after it (null values are not counted)."""
+    before, after = is_valid(F.col(value)), is_valid(repair(F.col(value)))
+    return df.agg(F.count_if(~before).alias("invalid_before"), F.count_if(~after).alias("invalid_after"))

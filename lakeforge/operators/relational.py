@@ -158,3 +158,35 @@ def dense_ids(values: DataFrame, col: str, name: str = "id") -> DataFrame:
         Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
     local = F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33)
     return tagged.join(F.broadcast(offsets), "__pid").select(col, (F.col("__off") + local).alias(name))
+
+
+def project(df: DataFrame, columns) -> DataFrame:
+    """Select, rename and derive in one projection.  ``columns`` holds
+    column names, Columns, or ``(name, Column or literal)`` pairs; a
+    ``None`` literal needs a typed Column such as ``F.lit(None).cast(t)``."""
+    out = []
+    for c in columns:
+        if isinstance(c, tuple):
+            name, expr = c
+            out.append((expr if isinstance(expr, Column) else F.lit(expr)).alias(name))
+        else:
+            out.append(c)
+    return df.select(*out)
+
+
+def filter_rows(df: DataFrame, condition) -> DataFrame:
+    """Filter by a Column or by SQL predicate text (comparisons, IN, null
+    tests, AND/OR/NOT); either form is pushed to the scan when it can be."""
+    return df.filter(condition if isinstance(condition, Column) else F.expr(condition))
+
+
+TEXT_MODES = ("contains", "prefix", "like", "regex")
+
+
+def filter_text(df: DataFrame, col: str, mode: str, pattern: str, negate: bool = False) -> DataFrame:
+    """Text match by substring, prefix, SQL LIKE or regular expression;
+    ``negate`` keeps the non-matching rows (null text never matches)."""
+    c = F.col(col)
+    match = {"contains": lambda: c.contains(pattern), "prefix": lambda: c.startswith(pattern),
+             "like": lambda: c.like(pattern), "regex": lambda: c.rlike(pattern)}[mode]()
+    return df.filter(~match if negate else match)

@@ -201,6 +201,26 @@ def mask_customer_pii(feed: DataFrame, salt: str) -> DataFrame:
 DEFAULT_SALT = "lakeforge-demo-salt"
 
 
+def mask_pii(df: DataFrame, policy: dict, salt: str) -> DataFrame:
+    """Apply a masking policy before landing: each listed column is
+    ``hash`` (salted SHA-256 of the trimmed lower-case text), ``last4``
+    (all but the last four characters masked), ``year`` (year of a
+    yyyy-MM-dd date) or ``drop``."""
+    out = df
+    for col, rule in policy.items():
+        if rule == "drop":
+            out = out.drop(col)
+        elif rule == "hash":
+            out = out.withColumn(col, sha256_hex(F.lit(salt), F.trim(F.lower(F.col(col)))))
+        elif rule == "last4":
+            out = out.withColumn(col, mask_all_but_last(F.col(col).cast("string"), 4))
+        elif rule == "year":
+            out = out.withColumn(col, F.year(strict_date(col)))
+        else:
+            raise ValueError(f"unknown masking rule {rule!r}")
+    return out
+
+
 def mask_customer_pii_job(spark: SparkSession, root: str, salt: str = DEFAULT_SALT) -> DataFrame:
     return mask_customer_pii(read_table(spark, root, "customer_feed"), salt)
 

@@ -1,0 +1,27 @@
+"""The orders pipeline end to end: incremental bronze from landing files,
+silver with expectations, and two fully recomputed gold tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from lakeforge.operators.quality import expectation_report
+from lakeforge.plans.orders import (gold_customer_activity, gold_orders_by_channel, silver_order_expectations,
+                                    silver_orders)
+from lakeforge.streaming.ingest import ingest_files
+
+
+def orders_pipeline(spark: SparkSession, landing: str, out: str, fmt: str = "parquet", batch_id: str = "batch",
+                    options: dict | None = None, min_orders: int = 1) -> list[tuple]:
+    """Bronze (each landing file once), silver (drop rules applied, warn
+    rules counted in the same pass), then both gold tables rewritten from
+    silver.  Returns the expectation report rows."""
+    ingest_files(spark, landing, f"{out}/bronze", f"{out}/_checkpoints/bronze", fmt, batch_id, options=options)
+    bronze = spark.read.parquet(f"{out}/bronze").drop("_ingested_at", "_source_system", "_batch_id", "_load_type")
+    silver, obs = silver_orders(bronze)
+    silver.write.mode("overwrite").parquet(f"{out}/silver")
+    report = expectation_report(obs, silver_order_expectations())
+    written = spark.read.parquet(f"{out}/silver")
+    gold_orders_by_channel(written).write.mode("overwrite").parquet(f"{out}/gold_orders_by_channel")
+    gold_customer_activity(written, min_orders).write.mode("overwrite").parquet(f"{out}/gold_customer_activity")
+    return report
