@@ -217,6 +217,9 @@ def test_pair_counts_match_brute_force(spark):
     baskets = [(f"o{o}", f"p{rng.randint(0, 6)}") for o in range(40) for _ in range(rng.randint(1, 4))]
     df = spark.createDataFrame(baskets, "o string, p string")
     got = {(r["item_a"], r["item_b"]): r["n"] for r in graph.pair_counts(df, "o", "p", 2).collect()}
+    split = {(r["item_a"], r["item_b"]): r["n"] for r in
+             graph.pair_counts(df, "o", "p", 2, hot_basket_items=2, salt_buckets=3).collect()}
+    assert split == got
     sets = {}
     for o, p in baskets:
         sets.setdefault(o, set()).add(p)
