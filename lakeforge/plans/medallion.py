@@ -1,4 +1,4 @@
-"""The orders pipeline end to end: incremental bronze from landing files,
+"""The order layers end to end: incremental bronze from landing files,
 silver with expectations, and two fully recomputed gold tables."""
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from lakeforge.plans.orders import (gold_customer_activity, gold_orders_by_chann
 from lakeforge.streaming.ingest import ingest_files
 
 
-def orders_pipeline(spark: SparkSession, landing: str, out: str, fmt: str = "parquet", batch_id: str = "batch",
+def run_order_layers(spark: SparkSession, landing: str, out: str, fmt: str = "parquet", batch_id: str = "batch",
                     options: dict | None = None, min_orders: int = 1) -> list[tuple]:
     """Bronze (each landing file once), silver (drop rules applied, warn
     rules counted in the same pass), then both gold tables rewritten from

@@ -1,5 +1,5 @@
 """Smaller building blocks: projections, filters, scans, paths, masking,
-re-validation and the end-to-end orders pipeline."""
+re-validation and the end-to-end order layers."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions.text import is_valid_email, repair_email
 from lakeforge.operators import graph, quality, relational
 from lakeforge.plans.customers import mask_pii
-from lakeforge.plans.pipeline import orders_pipeline
+from lakeforge.plans.medallion import run_order_layers
 from lakeforge.sources.tables import scan
 
 
@@ -49,7 +49,7 @@ def test_mask_policy_and_revalidate(spark):
     assert (counts["invalid_before"], counts["invalid_after"]) == (1, 0)
 
 
-def test_orders_pipeline_end_to_end(spark, tmp_path):
+def test_order_layers_end_to_end(spark, tmp_path):
     rows = [("o1", "c1", "2024-01-01 10:00:00+05:30", " online ", "ST-01"),
             ("o2", None, "02-01-2024", "Retail", "ST-09"),
             (None, "c2", "03-01-2024 10:00", None, None),
@@ -57,9 +57,20 @@ def test_orders_pipeline_end_to_end(spark, tmp_path):
     df = spark.createDataFrame(rows, "order_id string, customer_id string, order_date string, order_channel string, "
                                      "shipping_tier_id string")
     df.write.parquet(str(tmp_path / "landing"))
-    report = orders_pipeline(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    report = run_order_layers(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
     assert report == [("valid_order_id", "drop", 4, 1), ("valid_customer", "drop", 4, 1),
                       ("has_channel", "warn", 4, 2), ("known_tier", "warn", 4, 3)]
     gold = {r["channel_clean"]: r["order_count"] for r in
             spark.read.parquet(str(tmp_path / "out" / "gold_orders_by_channel")).collect()}
     assert gold == {"ONLINE": 1, None: 1}
+
+
+def test_segment_boundaries(spark):
+    import datetime as dt
+    from lakeforge.plans.customers import customer_segments
+    d = dt.date(2025, 7, 1)
+    regs = [d - dt.timedelta(days=n) for n in (89, 90, 365, 366)]
+    silver = spark.createDataFrame([(r,) for r in regs], "registration_date date")
+    got = {r["segment"]: r["customers"] for r in customer_segments(silver, d).groupBy("segment").agg(
+        F.sum("customers").alias("customers")).collect()}
+    assert got == {"New": 1, "Regular": 2, "Loyal": 1}
