@@ -244,7 +244,7 @@ def read_landing_csv_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
-_AT = "TIMESTAMP '2025-07-01 00:00:00'"
+_AT = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
 
 ADD_AUDIT_COLUMNS_SQL = f"""
 SELECT *, {_AT} AS _ingested_at, NULL::VARCHAR AS _source_file, 'payments_db' AS _source_system,

@@ -296,7 +296,7 @@ UNION ALL
 SELECT 'after_repair', {_sql_issue(_SQL_REPAIRED)}, count(*) FROM customer_feed GROUP BY 2"""
 
 CUSTOMER_QUARANTINE_SQL = f"""
-SELECT *, TIMESTAMP '2025-07-01 00:00:00' AS _quarantine_ts FROM ({SQL_REPAIRED_TAGGED}) WHERE _dq_issue IS NOT NULL"""
+SELECT *, TIMESTAMPTZ '2025-07-01 00:00:00+00' AS _quarantine_ts FROM ({SQL_REPAIRED_TAGGED}) WHERE _dq_issue IS NOT NULL"""
 
 SILVER_CUSTOMERS_SQL = f"""
 WITH c AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
@@ -312,7 +312,7 @@ SELECT CASE WHEN {_sql_date('registration_date')} IS NULL THEN sha256(customer_i
        date_diff('day', {_sql_date('registration_date')}, DATE '2025-07-01')::INT AS customer_tenure_days,
        preferred_payment_method_id, true AS is_current, {_sql_date('registration_date')} AS effective_start_date,
        NULL::DATE AS effective_end_date, source_file AS _source_file,
-       TIMESTAMP '2025-07-01 00:00:00' AS _silver_updated_at
+       TIMESTAMPTZ '2025-07-01 00:00:00+00' AS _silver_updated_at
 FROM c"""
 
 REPAIR_EMAILS_SQL = f"""

@@ -79,8 +79,8 @@ CUSTOMER_TIES = sql_ties("first_name", "last_name", "email", "phone_number", "da
 PRODUCT_TIES = sql_ties("product_name", "category", "brand", "specs", "tags", "supplier_info", "list_price")
 ADDRESS_TIES = sql_ties("address_line1", "city", "state", "country")
 SQL_ORDER_TS = ("coalesce(try_strptime({c}, '%Y-%m-%d %H:%M:%S%z'), "
-                "try_strptime({c}, '%d-%m-%Y %H:%M')::TIMESTAMPTZ, "
-                "try_strptime({c}, '%d-%m-%Y')::TIMESTAMPTZ)")
+                "timezone('UTC', try_strptime({c}, '%d-%m-%Y %H:%M')), "
+                "timezone('UTC', try_strptime({c}, '%d-%m-%Y')))")
 
 SQL_CURRENT_ORDERS = f"""
 SELECT * EXCLUDE (rn), {SQL_ORDER_TS.format(c='order_date')} AS order_ts FROM (
