@@ -74,3 +74,13 @@ def test_segment_boundaries(spark):
     got = {r["segment"]: r["customers"] for r in customer_segments(silver, d).groupBy("segment").agg(
         F.sum("customers").alias("customers")).collect()}
     assert got == {"New": 1, "Regular": 2, "Loyal": 1}
+
+
+def test_schema_drift_per_file(spark, tmp_path):
+    from lakeforge.operators.schema import file_columns, schema_drift
+    spark.createDataFrame([("a", 1)], "id string, n int").write.parquet(str(tmp_path / "land" / "f1"))
+    spark.createDataFrame([("a", "x", 1.0)], "id string, extra string, n double").write.parquet(
+        str(tmp_path / "land" / "f2"))
+    drift = schema_drift(file_columns(spark, str(tmp_path / "land")), {"id": "string", "n": "int32"})
+    got = sorted({(r["file_path"].split("/")[-2], r["column_name"], r["drift"]) for r in drift.collect()})
+    assert got == [("f2", "extra", "added"), ("f2", "n", "retyped")]
