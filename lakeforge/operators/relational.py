@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 # Lookups above this many rows are joined with a shuffle instead of being
-# broadcast; the bound is checked at run time, never assumed.
-BROADCAST_ROW_LIMIT = 1_000_000
+# broadcast; the bound is checked at run time, never assumed.  Lookup rows
+# are narrow (codes, names, rates), so this keeps a broadcast to a few MB.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def _cols(cols) -> list[str]:
