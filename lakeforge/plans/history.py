@@ -29,7 +29,10 @@ def customer_scd2(clean: DataFrame) -> DataFrame:
     (its ingest date when that does not parse), later changes at the UTC
     date of their landing."""
     first = F.coalesce(strict_date("registration_date"), F.to_date("ingested_at"))
-    return scd2_history(clean, "customer_id", TRACKED, ROW_ORDER, first, F.to_date("ingested_at"))
+    # repeated rows cannot open a version; dropping them first (a partial
+    # aggregate) shrinks what each customer's window has to hold
+    rows = clean.select("customer_id", *TRACKED, *ROW_ORDER, "registration_date").distinct()
+    return scd2_history(rows, "customer_id", TRACKED, ROW_ORDER, first, F.to_date("ingested_at"))
 
 
 def scd2_apply(dim: DataFrame, batch: DataFrame) -> DataFrame:
