@@ -51,6 +51,7 @@ def append_load_batches_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partitioned_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customer rows landed in one folder per UTC ingestion date, read back."""
     src = read_table(spark, root, "customer_feed")
     target = new_work_path(spark, "customers_by_day")
     loads.partitioned_load(src, target, "ingested_at")
@@ -58,6 +59,7 @@ def partitioned_load_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cutoff_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payments split at 1 January of the latest year: older rows overwrite, newer rows append."""
     src = read_table(spark, root, "payment_feed")
     target = new_work_path(spark, "payments_cutoff")
     loads.cutoff_load(src, target)
@@ -187,29 +189,35 @@ def rescued_orders(order_feed: DataFrame) -> DataFrame:
 
 
 def rescue_unexpected_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows with supplier and channel packed, with the row's file, into rescued JSON."""
     return rescued_orders(read_table(spark, root, "order_feed"))
 
 
 def promote_rescued_fields_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rescued supplier and channel fields pulled back out into typed columns."""
     feed = read_table(spark, root, "order_feed")
     promoted = promote_rescued(rescued_orders(feed), {c: "string" for c in UNEXPECTED})
     return promoted.select(*feed.columns)
 
 
 def latest_product_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Newest row per product id from the re-sent product feed."""
     return latest_products(read_table(spark, root, "product_feed"))
 
 
 def drop_duplicate_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with exact repeats removed (nulls compare equal)."""
     return drop_duplicates(read_table(spark, root, "order_lines"))
 
 
 def explode_product_tags_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per product tag with its 0-based position."""
     return explode_array(read_table(spark, root, "product_feed"), "tags", ["product_id", "updated_at"],
                          "tag_pos", "tag")
 
 
 def flatten_product_specs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Product rows with spec and supplier struct fields as top-level columns."""
     p = read_table(spark, root, "product_feed")
     return p.select("product_id", "product_name", "category", F.col("specs.warranty_months").alias("warranty_months"),
                     F.col("specs.color_options").alias("color_options"),
@@ -220,6 +228,7 @@ def flatten_product_specs_job(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ file round trips
 
 def land_address_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses written as quoted multi-line CSV and read back exactly."""
     src = read_table(spark, root, "address_feed")
     path = new_work_path(spark, "addresses_csv")
     files.write_csv(src, path)
@@ -227,6 +236,7 @@ def land_address_csv_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_product_json_job(spark: SparkSession, root: str) -> DataFrame:
+    """Products written as JSON array files and read back with nested values intact."""
     src = read_table(spark, root, "product_feed")
     path = new_work_path(spark, "products_json")
     files.write_json_arrays(src, path)

@@ -138,10 +138,12 @@ def _land_wal(spark, root, out):
 
 
 def parse_wal_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows of the log with their operation and order id; transaction markers dropped."""
     return parse_wal_events(read_table(spark, root, "order_wal"))
 
 
 def decode_wal_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows of the log decoded into typed order columns."""
     return decode_wal_rows(read_table(spark, root, "order_wal"))
 
 
@@ -157,6 +159,7 @@ def orders_change_log_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_wal_to_silver_job(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders: snapshot landed, log landed, changes applied in log order, silver written."""
     out = new_work_path(spark, "orders_cdc")
     feed = read_table(spark, root, "order_feed")
     order_snapshot(feed).write.mode("overwrite").parquet(f"{out}/snapshot")
@@ -166,6 +169,7 @@ def orders_wal_to_silver_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_changes_soft_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with all changes applied but deleted orders kept, flagged, with their last image."""
     return apply_changes_soft(read_table(spark, root, "order_feed"), read_table(spark, root, "order_wal"))
 
 
@@ -191,27 +195,32 @@ DEFAULT_NOW = dt.datetime(2025, 1, 1)
 
 
 def as_of_version_job(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """Customer table state at a version rebuilt from its change feed."""
     cdf = _cdf(spark, root)
     v = middle_version(cdf) if version is None else version
     return ch.as_of_version(cdf, CUSTOMER_KEY, CUSTOMER_VALUES, v)
 
 
 def as_of_timestamp_job(spark: SparkSession, root: str, at=DEFAULT_AS_OF_TIME) -> DataFrame:
+    """Customer table state at a point in time rebuilt from its change feed."""
     return ch.as_of_timestamp(_cdf(spark, root), CUSTOMER_KEY, CUSTOMER_VALUES, at)
 
 
 def read_changes_from_job(spark: SparkSession, root: str, start: int | None = None,
                           end: int | None = None) -> DataFrame:
+    """Change-feed rows from a starting version, inclusive."""
     cdf = _cdf(spark, root)
     return ch.read_changes(cdf, middle_version(cdf) if start is None else start, end)
 
 
 def change_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per version: commit time and inserted, updated and deleted row counts."""
     return ch.change_history(_cdf(spark, root))
 
 
 def derive_change_feed_job(spark: SparkSession, root: str, v1: int | None = None, v2: int | None = None,
                            version: int | None = None, at=DEFAULT_COMMIT_TIME) -> DataFrame:
+    """Change rows (inserts, deletes, update images) between two customer table states."""
     cdf = _cdf(spark, root)
     v1 = middle_version(cdf) if v1 is None else v1
     last = latest_version(cdf)
@@ -224,6 +233,7 @@ def derive_change_feed_job(spark: SparkSession, root: str, v1: int | None = None
 
 def restore_version_job(spark: SparkSession, root: str, version: int | None = None,
                         at=DEFAULT_COMMIT_TIME) -> DataFrame:
+    """Change rows of a new version that restore an earlier customer table state."""
     cdf = _cdf(spark, root)
     v = middle_version(cdf) if version is None else version
     return ch.restore_version(cdf, CUSTOMER_KEY, CUSTOMER_VALUES, v, at)
@@ -259,6 +269,7 @@ def customer_feed_propagation_job(spark: SparkSession, root: str, last_version:
 
 def update_matched_customers_job(spark: SparkSession, root: str, v1: int | None = None,
                                  v2: int | None = None) -> DataFrame:
+    """Customer updates applied only to customers already in the table."""
     cdf = _cdf(spark, root)
     v1 = middle_version(cdf) if v1 is None else v1
     v2 = latest_version(cdf) if v2 is None else v2
@@ -296,6 +307,7 @@ def upsert_products_job(spark: SparkSession, root: str, t1=DEFAULT_T1, t2=DEFAUL
 
 
 def product_snapshot_diff_job(spark: SparkSession, root: str, t1=DEFAULT_T1, t2=DEFAULT_T2) -> DataFrame:
+    """Rows added, removed and unchanged between two product snapshots."""
     feed = read_table(spark, root, "product_feed")
     cols = ("product_id", "product_name", "category", "list_price")
     old = _products_until(feed, None, t1).select(*cols)

@@ -132,6 +132,7 @@ def customer_quarantine_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
 
 
 def dq_first_failure_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw customer row with the first data-quality rule it fails."""
     feed = read_table(spark, root, "customer_feed")
     return first_failure_before_repair(feed).select("customer_id", "source_file", "ingested_at", "_dq_issue")
 
@@ -151,6 +152,7 @@ def dq_issue_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_emails_job(spark: SparkSession, root: str) -> DataFrame:
+    """Raw and repaired emails with their validity before and after the repair."""
     feed = read_table(spark, root, "customer_feed")
     repaired = repair_email("email")
     return feed.select("customer_id", "ingested_at", "email", repaired.alias("email_repaired"),
@@ -159,18 +161,21 @@ def repair_emails_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def format_phone_numbers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Raw numeric phones as text and in the +91- display form."""
     feed = read_table(spark, root, "customer_feed")
     return feed.select("customer_id", "ingested_at", phone_text("phone_number").alias("phone_text"),
                        format_phone("phone_number").alias("phone_formatted"))
 
 
 def phone_length_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of raw phone-number text lengths."""
     feed = read_table(spark, root, "customer_feed")
     return (feed.groupBy(F.length(phone_text("phone_number")).alias("phone_length"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
 def customer_age_tenure_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Full name, age, age at registration and tenure days per raw customer row."""
     feed = read_table(spark, root, "customer_feed")
     d = F.lit(as_of).cast("date")
     dob, reg = strict_date("date_of_birth"), strict_date("registration_date")
@@ -180,6 +185,7 @@ def customer_age_tenure_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
 
 
 def cast_silver_types_job(spark: SparkSession, root: str) -> DataFrame:
+    """Silver casts of raw customer text; values that do not fit become null."""
     feed = read_table(spark, root, "customer_feed")
     return feed.select("customer_id", phone_text("phone_number").alias("phone_number"),
                        strict_date("date_of_birth").alias("date_of_birth"),
@@ -222,10 +228,12 @@ def mask_pii(df: DataFrame, policy: dict, salt: str) -> DataFrame:
 
 
 def mask_customer_pii_job(spark: SparkSession, root: str, salt: str = DEFAULT_SALT) -> DataFrame:
+    """Customer rows with hashed email, masked phone and birth year only."""
     return mask_customer_pii(read_table(spark, root, "customer_feed"), salt)
 
 
 def ingest_lineage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and first and last ingest time per landed customer file."""
     feed = read_table(spark, root, "customer_feed")
     return feed.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"),
                                            F.min("ingested_at").alias("first_ingested_at"),
@@ -242,6 +250,7 @@ def customer_segments(silver: DataFrame, as_of) -> DataFrame:
 
 
 def customer_segments_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Silver customers per signup month and tenure segment."""
     silver, _ = silver_customers(read_table(spark, root, "customer_feed"), as_of)
     return customer_segments(silver, as_of)
 

@@ -55,6 +55,7 @@ def scd2_apply(dim: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def customer_scd2_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 email and phone history of clean customers, written and read back."""
     out = new_work_path(spark, "customer_dim")
     customer_scd2(clean_customer_rows(read_table(spark, root, "customer_feed"))).write.mode(
         "overwrite").parquet(out)
@@ -62,6 +63,7 @@ def customer_scd2_history_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def point_in_time_customer_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with the customer surrogate key valid on its order day."""
     orders = current_orders(read_table(spark, root, "order_feed")).select(
         "order_id", "customer_id", F.to_date("order_ts").alias("order_day"))
     dim = customer_scd2(clean_customer_rows(read_table(spark, root, "customer_feed")))
@@ -143,6 +145,7 @@ def convert_order_currency(order_feed, order_lines, rates: DataFrame, targets=DE
 
 
 def convert_order_currency_job(spark: SparkSession, root: str, targets=DEFAULT_TARGETS) -> DataFrame:
+    """Order totals in other currencies at the latest rate on or before the order day."""
     rates = flatten_rates(read_table(spark, root, "fx_rates"))
     return convert_order_currency(read_table(spark, root, "order_feed"), read_table(spark, root, "order_lines"),
                                   rates, targets)

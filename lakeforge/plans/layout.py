@@ -15,12 +15,14 @@ def _table_path(root: str, name: str) -> str:
 
 
 def sized_write_job(spark: SparkSession, root: str, target_mb: int = 128) -> DataFrame:
+    """Order lines written as files near a target size, read back."""
     target = new_work_path(spark, "lines_sized")
     layout.sized_write(read_table(spark, root, "order_lines"), target, target_mb)
     return spark.read.parquet(target)
 
 
 def zorder_cluster_job(spark: SparkSession, root: str, n_files: int = 8) -> DataFrame:
+    """Order lines clustered on product and order id so range filters skip files, read back."""
     target = new_work_path(spark, "lines_zorder")
     layout.cluster_by(read_table(spark, root, "order_lines"), ["product_id", "order_id"], n_files, target)
     return spark.read.parquet(target)
@@ -33,6 +35,7 @@ def file_stats_job(spark: SparkSession, root: str, bounds: dict | None = None) -
 
 
 def partition_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct values, skew and bytes per value of candidate order partition keys."""
     orders = read_table(spark, root, "order_feed")
     candidates = {"order_channel": F.col("order_channel"), "shipping_tier_id": F.col("shipping_tier_id"),
                   "supplier_id": F.col("supplier_id"), "ingestion_date": F.to_date("ingested_at")}

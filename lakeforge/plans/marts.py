@@ -35,6 +35,7 @@ def monthly_sales(order_feed: DataFrame, order_lines: DataFrame) -> DataFrame:
 
 
 def monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per UTC month."""
     return monthly_sales(_t(spark, root, "order_feed"), _t(spark, root, "order_lines"))
 
 
@@ -60,6 +61,7 @@ def category_revenue(order_feed, order_lines, product_feed, month=None) -> DataF
 
 
 def category_revenue_job(spark: SparkSession, root: str, month=None) -> DataFrame:
+    """Revenue and counted lines per month and product category."""
     return category_revenue(_t(spark, root, "order_feed"), _t(spark, root, "order_lines"),
                             _t(spark, root, "product_feed"), month)
 
@@ -82,6 +84,7 @@ def product_return_rate(order_lines: DataFrame, return_feed: DataFrame) -> DataF
 
 
 def product_return_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sold and returned lines, return rate and refunds per product."""
     return product_return_rate(_t(spark, root, "order_lines"), _t(spark, root, "return_feed"))
 
 
@@ -100,6 +103,7 @@ def high_return_suppliers(order_lines, return_feed, product_feed, supplier_list,
 
 
 def high_return_suppliers_job(spark: SparkSession, root: str, min_rate: float = 0.1) -> DataFrame:
+    """Suppliers of products whose return rate reaches a threshold."""
     return high_return_suppliers(_t(spark, root, "order_lines"), _t(spark, root, "return_feed"),
                                  _t(spark, root, "product_feed"), _t(spark, root, "supplier_list"), min_rate)
 
@@ -124,6 +128,7 @@ def best_sellers(order_lines: DataFrame, product_feed: DataFrame, k: int = 10) -
 
 
 def best_sellers_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top k products by units and revenue."""
     return best_sellers(_t(spark, root, "order_lines"), _t(spark, root, "product_feed"), k)
 
 
@@ -147,6 +152,7 @@ def location_revenue(order_feed, order_lines, address_feed) -> DataFrame:
 
 
 def location_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue by the customer's newest state and city."""
     return location_revenue(_t(spark, root, "order_feed"), _t(spark, root, "order_lines"),
                             _t(spark, root, "address_feed"))
 
@@ -173,6 +179,7 @@ def supplier_contribution(order_lines, product_feed, supplier_list) -> DataFrame
 
 
 def supplier_contribution_job(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per supplier and its share of the total."""
     return supplier_contribution(_t(spark, root, "order_lines"), _t(spark, root, "product_feed"),
                                  _t(spark, root, "supplier_list"))
 
@@ -193,14 +200,17 @@ def payment_summary(payment_feed: DataFrame, pay_methods: DataFrame) -> DataFram
 
 
 def payment_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Successful, failed and other payments and collected amount per method."""
     return payment_summary(_t(spark, root, "payment_feed"), _t(spark, root, "pay_methods"))
 
 
 def payment_status_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payment rows per status exactly as stored."""
     return _t(spark, root, "payment_feed").groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def payment_column_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payment count, amount range and mean, and payment time range."""
     p = _t(spark, root, "payment_feed")
     return p.agg(F.count(F.lit(1)).alias("rows"), F.min("amount").alias("min_amount"),
                  F.max("amount").alias("max_amount"), F.avg(F.col("amount").cast("double")).alias("avg_amount"),
@@ -231,6 +241,7 @@ def payment_order_reconciliation(order_feed, order_lines, payment_feed) -> DataF
 
 
 def payment_order_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per order: line value against paid amount, with difference and status."""
     return payment_order_reconciliation(_t(spark, root, "order_feed"), _t(spark, root, "order_lines"),
                                         _t(spark, root, "payment_feed"))
 
@@ -255,6 +266,7 @@ def delivery_performance(order_feed: DataFrame) -> DataFrame:
 
 
 def delivery_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per shipping tier: delivered, on-time, late and undelivered orders and days to deliver."""
     return delivery_performance(_t(spark, root, "order_feed"))
 
 
@@ -276,6 +288,7 @@ def table_counts(tables: dict) -> DataFrame:
 
 
 def table_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of every landing table."""
     return table_counts({name: _t(spark, root, name) for name in LANDING_TABLES})
 
 

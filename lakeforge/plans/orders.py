@@ -113,29 +113,35 @@ def _gold(spark, root, build, name):
 
 
 def gold_orders_by_channel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gold: silver order rows and latest order time per normalized channel."""
     return _gold(spark, root, gold_orders_by_channel, "gold_orders_by_channel")
 
 
 def gold_customer_activity_job(spark: SparkSession, root: str, min_orders: int = 1) -> DataFrame:
+    """Gold: silver order rows per customer, at or above a minimum."""
     return _gold(spark, root, lambda s: gold_customer_activity(s, min_orders), "gold_customer_activity")
 
 
 def reconcile_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Raw order count, silver order count and their difference."""
     feed = _orders(spark, root)
     silver, _ = silver_orders(feed)
     return quality.reconcile_counts(feed, silver)
 
 
 def duplicate_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-row and order-id duplicate counts, null keys apart."""
     return quality.duplicate_audit(_orders(spark, root), "order_id")
 
 
 def orders_per_year_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows per UTC year of order time."""
     ts = parse_timestamp("order_date")
     return _orders(spark, root).groupBy(F.year(ts).alias("order_year")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def parse_order_dates_job(spark: SparkSession, root: str) -> DataFrame:
+    """The four order date texts parsed to instants across drifting formats."""
     names = ("order_ts", "shipping_ts", "expected_delivery_ts", "actual_delivery_ts")
     return spread(_orders(spark, root)).select("order_id", "source_file", "ingested_at",
                                        *[parse_timestamp(c).alias(n) for c, n in zip(ORDER_DATE_COLUMNS, names)])
@@ -146,12 +152,14 @@ DEFAULT_WINDOW = "30 days"
 
 
 def recent_orders_job(spark: SparkSession, root: str, now=DEFAULT_NOW, window: str = DEFAULT_WINDOW) -> DataFrame:
+    """Orders placed within a trailing interval before a given time."""
     ts = parse_timestamp("order_date")
     return (_orders(spark, root).select("order_id", "customer_id", ts.alias("order_ts"), "ingested_at")
             .filter(within_last("order_ts", window, now)))
 
 
 def orders_page_job(spark: SparkSession, root: str, offset: int = 0, limit: int = 20) -> DataFrame:
+    """One page of orders, newest first."""
     rows = _orders(spark, root).select("order_id", "customer_id", parse_timestamp("order_date").alias("order_ts"),
                                        "ingested_at", "source_file")
     order = [F.col("order_ts").desc_nulls_last(), F.col("order_id").asc_nulls_last(),
@@ -177,6 +185,7 @@ def top_customers(order_feed: DataFrame, customer_feed: DataFrame, k: int = 10)
 
 
 def top_customers_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top k customers by order count with their newest names."""
     return top_customers(_orders(spark, root), read_table(spark, root, "customer_feed"), k)
 
 
@@ -204,6 +213,7 @@ def landing_schema_drift(order_feed: DataFrame, expected_format: str = ORDER_TIM
 
 
 def landing_schema_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file and date column: values failing the expected timestamp format."""
     return landing_schema_drift(_orders(spark, root))
 
 
