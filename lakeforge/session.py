@@ -7,7 +7,6 @@ platform's own session is used unchanged.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -157,7 +156,3 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[s
             continue
         out.append((status.getPath().toString(), int(status.getLen())))
     return out
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}

@@ -84,3 +84,20 @@ def test_schema_drift_per_file(spark, tmp_path):
     drift = schema_drift(file_columns(spark, str(tmp_path / "land")), {"id": "string", "n": "int32"})
     got = sorted({(r["file_path"].split("/")[-2], r["column_name"], r["drift"]) for r in drift.collect()})
     assert got == [("f2", "extra", "added"), ("f2", "n", "retyped")]
+
+
+def test_api_pages_with_file_backed_fetch(spark):
+    import json
+    from lakeforge.sources.api import read_api_pages
+
+    # made-up API answers for the test: two pages, then an empty one; one endpoint fails
+    answers = {("u1", 1): (200, json.dumps({"results": [1, 2]})), ("u1", 2): (200, json.dumps({"results": [3]})),
+               ("u1", 3): (200, json.dumps({"results": []})), ("u2", 1): (503, None)}
+
+    def fetch(url, params):
+        return answers.get((url, params["page"]), (404, None))
+
+    requests = spark.createDataFrame([("r1", "u1"), ("r2", "u2")], "request_id string, url string")
+    pages = sorted((r["request_id"], r["page"], r["http_status"]) for r in
+                   read_api_pages(requests, fetch, retries=2).collect())
+    assert pages == [("r1", 1, 200), ("r1", 2, 200), ("r1", 3, 200), ("r2", 1, 503)]
