@@ -163,3 +163,46 @@ def test_running_counts_survive_restart(spark, tmp_path):
         counts.run_counts(stream, F.col("note"), "note", "n", target, f"{chk}_{mode}", mode)
         got = bag(counts.latest_state(spark, target, "note string, n bigint"))
         assert got == bag(df.groupBy("note").agg(F.count(F.lit(1)).alias("n"))), mode
+
+
+def _evolving_landing(spark, landing):
+    spark.createDataFrame([("1", "a")], "id string, v string").write.mode("append").parquet(landing)
+
+
+def test_evolution_policies(spark, tmp_path):
+    for policy in ("addNewColumns", "rescue", "failOnNewColumns", "none"):
+        landing, target, chk = (str(tmp_path / policy / p) for p in ("in", "out", "chk"))
+        _evolving_landing(spark, landing)
+        ingest.ingest_evolving(spark, landing, target, chk, policy=policy)
+        spark.createDataFrame([("2", "b", "new")], "id string, v string, extra string").write.mode(
+            "append").parquet(landing)
+        if policy == "failOnNewColumns":
+            with pytest.raises(Exception, match="extra"):
+                ingest.ingest_evolving(spark, landing, target, chk, policy=policy)
+            continue
+        ingest.ingest_evolving(spark, landing, target, chk, policy=policy)
+        got = ingest.read_evolving(spark, target, chk)
+        rows = {r["id"]: r.asDict() for r in got.collect()}
+        if policy == "addNewColumns":
+            assert rows["1"]["extra"] is None and rows["2"]["extra"] == "new"
+        elif policy == "rescue":
+            assert rows["1"]["_rescued_data"] is None and '"extra":"new"' in rows["2"]["_rescued_data"]
+        else:
+            assert "extra" not in got.columns and set(rows) == {"1", "2"}
+
+
+def test_load_tables_isolates_failures(spark, tmp_path):
+    def ok():
+        return spark.range(5)
+
+    def broken():
+        return spark.read.parquet(str(tmp_path / "does-not-exist"))
+
+    def write(name, df):
+        path = str(tmp_path / "bronze" / name)
+        df.write.mode("overwrite").parquet(path)
+        return path
+
+    rows = {r[0]: r for r in loads.load_tables({"good": ok, "bad": broken}, write)}
+    assert rows["good"][1:4] == (5, 5, "SUCCESS") and rows["good"][4] is None
+    assert rows["bad"][3] == "FAILED" and rows["bad"][4]
