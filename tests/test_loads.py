@@ -206,3 +206,23 @@ def test_load_tables_isolates_failures(spark, tmp_path):
     rows = {r[0]: r for r in loads.load_tables({"good": ok, "bad": broken}, write)}
     assert rows["good"][1:4] == (5, 5, "SUCCESS") and rows["good"][4] is None
     assert rows["bad"][3] == "FAILED" and rows["bad"][4]
+
+
+def test_compact_one_partition_keeps_others(spark, tmp_path):
+    df = spark.range(600).select(F.col("id"), (F.col("id") % 3).alias("p"))
+    df.repartition(30).write.partitionBy("p").parquet(str(tmp_path / "src"))
+    out = compact(spark, str(tmp_path / "src"), str(tmp_path / "dst"), target_mb=1, where="p = 1",
+                  partition_cols=["p"])
+    assert bag(out.select("id", "p")) == bag(df)
+    written = [d for d in os.listdir(tmp_path / "dst") if d.startswith("p=")]
+    assert written == ["p=1"]
+    assert len([f for f in os.listdir(tmp_path / "dst" / "p=1") if f.endswith(".parquet")]) == 1
+
+
+def test_sized_write_caps_rows_per_file(spark, tmp_path):
+    from lakeforge.operators.layout import sized_write
+    import pyarrow.parquet as pq
+    sized_write(spark.range(1000), str(tmp_path / "s"), target_mb=1, max_records_per_file=100)
+    counts = [pq.ParquetFile(os.path.join(tmp_path / "s", f)).metadata.num_rows
+              for f in os.listdir(tmp_path / "s") if f.endswith(".parquet")]
+    assert sum(counts) == 1000 and max(counts) <= 100

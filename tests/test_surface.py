@@ -101,3 +101,16 @@ def test_api_pages_with_file_backed_fetch(spark):
     pages = sorted((r["request_id"], r["page"], r["http_status"]) for r in
                    read_api_pages(requests, fetch, retries=2).collect())
     assert pages == [("r1", 1, 200), ("r1", 2, 200), ("r1", 3, 200), ("r2", 1, 503)]
+
+
+def test_flatten_cast_and_snake_case(spark):
+    from lakeforge.operators.schema import cast_columns, flatten_structs, standardize_columns, to_snake_case
+    df = spark.createDataFrame([(1, (2, ("x", None)), "12"), (2, None, "bad")],
+                               "id int, s struct<a:int, b:struct<c:string, d:string>>, n string")
+    flat = flatten_structs(df)
+    assert flat.columns == ["id", "s_a", "s_b_c", "s_b_d", "n"]
+    assert [tuple(r) for r in flat.collect()] == [(1, 2, "x", None, "12"), (2, None, None, None, "bad")]
+    assert [r["n"] for r in cast_columns(df, {"n": "int"}).collect()] == [12, None]
+    assert [to_snake_case(h) for h in ("OrderID", "ShippingTierID", "ExpectedDeliveryDate", "order id")] == [
+        "order_id", "shipping_tier_id", "expected_delivery_date", "order_id"]
+    assert standardize_columns(spark.createDataFrame([(1,)], "OrderID int")).columns == ["order_id"]
