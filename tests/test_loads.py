@@ -226,3 +226,20 @@ def test_sized_write_caps_rows_per_file(spark, tmp_path):
     counts = [pq.ParquetFile(os.path.join(tmp_path / "s", f)).metadata.num_rows
               for f in os.listdir(tmp_path / "s") if f.endswith(".parquet")]
     assert sum(counts) == 1000 and max(counts) <= 100
+
+
+def test_zorder_narrows_file_ranges_and_appends_batches(spark, tmp_path):
+    df = spark.range(20000).select((F.rand(1) * 1000).cast("int").alias("a"), (F.rand(2) * 1000).cast("int").alias("b"))
+    df.repartition(8).write.parquet(str(tmp_path / "plain"))
+    cluster_by(df, ["a", "b"], 8, str(tmp_path / "z"))
+
+    def mean_span(path, col):
+        st = file_stats(spark, path, [col])
+        return st.agg(F.avg(F.col(f"max_{col}") - F.col(f"min_{col}"))).first()[0]
+
+    for col in ("a", "b"):
+        assert mean_span(str(tmp_path / "z"), col) < 0.8 * mean_span(str(tmp_path / "plain"), col)
+    batch = df.limit(100).withColumn("c", F.lit("new"))
+    cluster_by(batch, ["a", "b"], 2, str(tmp_path / "z"), mode="append")
+    merged = spark.read.option("mergeSchema", "true").parquet(str(tmp_path / "z"))
+    assert merged.count() == 20100 and merged.filter("c = 'new'").count() == 100
