@@ -77,11 +77,10 @@ def sized_write(df: DataFrame, target: str, target_mb: int = 128, max_records_pe
             spark.conf.set(key, before)
 
 
-def _range_bounds(df: DataFrame, col: str, buckets: int, sample_rows: int = 100_000) -> list:
+def _range_bounds(df: DataFrame, col: str, buckets: int, total: int, sample_rows: int = 100_000) -> list:
     """Approximate bucket boundaries of any orderable column from a bounded
     random sample, the way a range partitioner samples: at most
     ``sample_rows`` values reach the driver, ``buckets - 1`` are kept."""
-    total = df.count()
     frac = min(1.0, sample_rows / max(total, 1))
     values = sorted(r[0] for r in df.select(col).filter(F.col(col).isNotNull())
                     .sample(False, frac, seed=17).limit(sample_rows).collect())
@@ -126,7 +125,8 @@ def cluster_by(df: DataFrame, cols: Sequence[str], n_files: int, target: str, mo
     # resolution well above the file count: 2 extra bits per column beyond sqrt(n_files)
     bits = bits or max(2, math.ceil(math.log2(max(n_files, 2)) / 2) + 2)
     buckets = 1 << bits
-    ba, bb = _range_bounds(df, a, buckets), _range_bounds(df, b, buckets)
+    total = df.count()  # one count sizes both samples
+    ba, bb = _range_bounds(df, a, buckets, total), _range_bounds(df, b, buckets, total)
     keyed = df.withColumns({"__ba": _bucket(a, ba), "__bb": _bucket(b, bb)})
     keyed = keyed.withColumn("__z", z_value(F.col("__ba"), F.col("__bb"), bits))
     out = keyed.repartitionByRange(n_files, "__z").sortWithinPartitions("__z", a, b).drop("__ba", "__bb", "__z")
