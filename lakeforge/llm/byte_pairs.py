@@ -19,6 +19,59 @@ from lakeforge.llm.tokens import BLANK, IDS, ODD_BLANK
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class Neighbours(dict):
+    """Whether two tokens stay apart when their bytes are encoded together,
+    by ``left << 32 | right``; up to ``keep`` answers are kept.
+
+    Merges happen in order of rank.  A token's edge therefore grows through
+    known pieces at known ranks, and the two tokens join if at some time the
+    pieces at their border merge before either of them grows.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], tokens: dict[int, bytes], keep: int):
+        super().__init__()
+        self.ranks, self.tokens, self.keep = ranks, tokens, keep
+        self.edges: dict[tuple[int, bool], list[tuple[int, bytes]]] = {}
+
+    def parts(self, token: bytes) -> tuple[bytes, bytes] | None:
+        """The two pieces whose merge makes a token."""
+        pieces = [token[i:i + 1] for i in range(len(token))]
+        while len(pieces) > 2:
+            _, i = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(pieces, pieces[1:])))
+            pieces[i:i + 2] = [pieces[i] + pieces[i + 1]]
+        return (pieces[0], pieces[1]) if len(pieces) == 2 else None
+
+    def growth(self, rank: int, at_end: bool) -> list[tuple[int, bytes]]:
+        """A token's pieces at one edge, smallest first, each with the rank at
+        which it grows into the next."""
+        known = self.edges.get((rank, at_end))
+        if known is None:
+            token, known = self.tokens[rank], [(len(self.ranks), self.tokens[rank])]
+            while halves := self.parts(token):
+                grows, token = self.ranks[token], halves[at_end]
+                known.append((grows, token))
+            self.edges[rank, at_end] = known = known[::-1]
+        return known
+
+    def __missing__(self, pair: int) -> bool:
+        left, right = self.growth(pair >> 32, True), self.growth(pair & 0xFFFFFFFF, False)
+        i = j = 0
+        while True:
+            (grows_left, x), (grows_right, y) = left[i], right[j]
+            joins = self.ranks.get(x + y)
+            apart = joins is None or joins >= grows_left or joins > grows_right
+            if not apart or (i + 1 == len(left) and j + 1 == len(right)):
+                break
+            if grows_left <= grows_right:
+                i += 1
+            else:
+                j += 1
+        if len(self) > self.keep:
+            self.clear()
+        self[pair] = apart
+        return apart
+
+
 class PrefixEncoder:
     """Exact byte-pair encoding that can grow and be cut at any byte.
 
@@ -29,50 +82,32 @@ class PrefixEncoder:
     edit only the bytes from there on are encoded again.
     """
 
-    def __init__(self, ranks: dict[bytes, int], keep: int = 400_000):
-        self.ranks, self.keep = ranks, keep
-        self.longest = max(map(len, ranks))
+    def __init__(self, ranks: dict[bytes, int], keep: int = 1_000_000):
+        self.ranks, self.longest = ranks, max(map(len, ranks))
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.apart: dict[tuple[bytes, bytes], bool] = {}
-
-    def merge(self, data: bytes) -> list[bytes]:
-        """Plain encoding by merging the pair of lowest rank: the definition."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return parts
-
-    def stay_apart(self, left: bytes, right: bytes) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) > self.keep:
-                self.apart.clear()
-            known = self.apart[left, right] = self.merge(left + right) == [left, right]
-        return known
+        self.apart = Neighbours(ranks, self.tokens, keep)
 
-    def extend(self, data: bytes, last: list[bytes], start: int = 0) -> list[bytes]:
+    def extend(self, data: bytes, last: list[int], start: int = 0) -> list[int]:
         """Fill ``last``, the last token of each prefix of ``data``, from byte
         ``start`` on."""
         del last[start:]
+        ranks, apart = self.ranks, self.apart
         for end in range(start + 1, len(data) + 1):
             for begin in range(max(0, end - self.longest), end):
-                token = data[begin:end]
-                if token in self.ranks and (not begin or self.stay_apart(last[begin - 1], token)):
-                    last.append(token)
+                rank = ranks.get(data[begin:end])
+                if rank is not None and (not begin or apart[last[begin - 1] << 32 | rank]):
+                    last.append(rank)
                     break
             else:
                 raise ValueError("the vocabulary lacks a byte")
         return last
 
-    def read(self, last: list[bytes], end: int | None = None) -> list[int]:
+    def read(self, last: list[int], end: int | None = None) -> list[int]:
         """The ids of the prefix that ends at ``end``, read from its table."""
         found, at = [], len(last) if end is None else end
         while at:
-            found.append(self.ranks[last[at - 1]])
-            at -= len(last[at - 1])
+            found.append(last[at - 1])
+            at -= len(self.tokens[last[at - 1]])
         return found[::-1]
 
     def encode(self, data: bytes) -> list[int]:

@@ -26,6 +26,8 @@ SYMBOLS = b"#*$%&|<>"
 CHARACTER_CLASSES = ("lower", "upper", "digit", "space", "line", "stop", "shout", "quote", "bracket", "symbol", "other",
                      "beyond_ascii")
 WINDOW = 5
+# Base rules: least words, and most words in repeated windows in percent.
+MIN_WORDS, MAX_REPEATED = 10, 20
 
 
 def _byte_classes() -> np.ndarray:
@@ -117,25 +119,60 @@ def references(measured: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     return {k: (v[:len(CHARACTER_CLASSES)], v[len(CHARACTER_CLASSES):]) for k, v in found.items()}
 
 
+def _verdicts(refs: dict, limits: dict, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Character and word distance and verdict of each measured document."""
+    n, words = batch.num_rows, batch["n_words"].to_numpy()
+    classes = _shares(np.array(batch["classes"].to_pylist(), float).reshape(n, -1))
+    common = _shares(np.array(batch["common"].to_pylist(), float).reshape(n, -1))
+    char_by = {k: divergence(classes, r[0]) for k, r in refs.items()}
+    word_by = {k: divergence(common, r[1]) for k, r in refs.items()}
+    char, word = np.zeros(n), np.zeros(n)
+    for i, lang in enumerate(batch["lang"].to_pylist() if refs else []):
+        own = lang if lang in refs else min(refs, key=lambda k: (word_by[k][i], k))
+        char[i], word[i] = char_by[own][i], word_by[own][i]
+    allowed = limits["max_distance"] + limits["allowance"] / np.sqrt(np.maximum(words, 1))
+    far = (words >= limits["min_words"]) & ((char + word) / 2 > allowed)
+    repeated = batch["n_repeat_words"].to_numpy()
+    return char, word, ~far & (words >= MIN_WORDS) & (100 * repeated <= MAX_REPEATED * words)
+
+
 def _judge(refs: dict, limits: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        n = batch.num_rows
-        classes = np.array(batch["classes"].to_pylist(), float).reshape(n, -1)
-        common = np.array(batch["common"].to_pylist(), float).reshape(n, -1)
-        words = batch["n_words"].to_numpy()
-        langs = batch["lang"].to_pylist()
-        char_by = {k: divergence(_shares(classes), r[0]) for k, r in refs.items()}
-        word_by = {k: divergence(_shares(common), r[1]) for k, r in refs.items()}
-        char, word = np.zeros(n), np.zeros(n)
-        for i, lang in enumerate(langs if refs else []):
-            own = lang if lang in refs else min(refs, key=lambda k: (word_by[k][i], k))
-            char[i], word[i] = char_by[own][i], word_by[own][i]
-        allowed = limits["max_distance"] + limits["allowance"] / np.sqrt(np.maximum(words, 1))
-        bad = (words >= limits["min_words"]) & ((char + word) / 2 > allowed)
-        kept = ~bad & ~batch["base_failed"].to_numpy(zero_copy_only=False)
         names = [x for x in batch.schema.names if x not in ("classes", "common", "lang")]
-        yield pa.record_batch([batch[x] for x in names] + [pa.array(char), pa.array(word), pa.array(kept)],
-                              names=names + ["char_distance", "word_distance", "kept"])
+        yield pa.record_batch([*[batch[x] for x in names], *map(pa.array, _verdicts(refs, limits, batch))],
+                              names=[*names, "char_distance", "word_distance", "kept"])
+
+
+def _keep_good(refs: dict, limits: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on the kept rows, without the two helper columns at the end."""
+    for batch in batches:
+        text, lang = batch.columns[-2:]
+        own = next(_measure_batches([pa.record_batch([text, lang], names=["text", "lang"])]))
+        rows = pa.RecordBatch.from_arrays(batch.columns[:-2], schema=pa.schema(list(batch.schema)[:-2]))
+        yield rows.filter(pa.array(_verdicts(refs, limits, own)[2]))
+
+
+MEASURED = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+            "n_repeat_words long, classes array<long>, common array<long>")
+
+
+def _measured(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    failed = F.col("n_words") < MIN_WORDS
+    repeats = 100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")
+    return stored(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(lang_col).cast("string").alias("lang"),
+                              F.col(text_col).cast("binary").alias("text"))
+                  .mapInArrow(_measure_batches, MEASURED).withColumn("base_failed", failed | repeats), "measured")
+
+
+def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+                     max_distance: float = 0.2, allowance: float = 0.25, min_words: int = 20) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``judge_quality``
+    keeps.  Texts are measured again rather than joined, so they are not
+    shuffled, and repeated rows and null ids need no rule of their own."""
+    refs = references(_measured(docs, id_col, text_col, lang_col))
+    limits = {"max_distance": max_distance, "allowance": allowance, "min_words": min_words}
+    extended = docs.select("*", F.col(text_col).cast("binary").alias("_text"), F.col(lang_col).cast("string").alias("_lang"))
+    return extended.mapInArrow(partial(_keep_good, refs, limits), docs.schema)
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -157,12 +194,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     null ids come out as they came in; other columns are ignored; an empty
     table gives an empty result.
     """
-    fields = [F.col(id_col).cast("long").alias("doc_id"), F.col(lang_col).cast("string").alias("lang")]
-    schema = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-              "n_repeat_words long, classes array<long>, common array<long>")
-    failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
-    measured = stored(docs.select(*fields, F.col(text_col).cast("binary").alias("text"))
-                      .mapInArrow(_measure_batches, schema).withColumn("base_failed", failed), "measured")
+    measured = _measured(docs, id_col, text_col, lang_col)
     limits = {"max_distance": max_distance, "allowance": allowance, "min_words": min_words}
     judged = measured.mapInArrow(
         partial(_judge, references(measured), limits),

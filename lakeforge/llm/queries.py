@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import boilerplate, byte_pairs, packing, quality, sharding, simhash, token_files, toxicity
+from lakeforge.llm import boilerplate, byte_pairs, hidden_markov, packing, quality, sharding, simhash, token_files, toxicity, vector_graph
 from lakeforge.session import new_work_path, read_table
 
 
@@ -35,6 +35,11 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted", "density")
 
 
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vector_graph.link_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
 def document_simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, sf_dir, "documents"))
@@ -45,6 +50,14 @@ def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame
     return boilerplate.drop_boilerplate(read_table(spark, sf_dir, "documents"))
 
 
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document under models that never saw fold 2
+    of seven."""
+    held_out = _fold("doc_id", 7) == 2
+    scored = hidden_markov.score_texts(read_table(spark, sf_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place and checksum of every document piece in sequences of 1024."""
     packed = packing.pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))

@@ -137,3 +137,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return (prints.join(named, "print")
             .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                     "component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
+                         max_bits: int = 3) -> DataFrame:
+    """One row per group of near duplicates: that of the smallest id.  Rows
+    without an id can't stand for a group and all stay."""
+    groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
+    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+    return (docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
+            .unionByName(docs.where(F.col(id_col).isNull())))

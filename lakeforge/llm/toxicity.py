@@ -166,3 +166,19 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", te
     score = 1 / (1 + F.exp(F.lit(lexicon.slope) * (F.lit(lexicon.middle) - F.col("density"))))
     return (_with_density(texts, lexicon).select(F.col("id").alias(id_col), "density", score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def _keep_clean(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on the rows below a score of 0.5, without the folded text."""
+    machine = lexicon.automaton()
+    for batch in batches:
+        clean = [density(machine, t.as_py() or "") < lexicon.middle for t in batch.columns[-1]]
+        rows = pa.RecordBatch.from_arrays(batch.columns[:-1], schema=pa.schema(list(batch.schema)[:-1]))
+        yield rows.filter(pa.array(clean, pa.bool_()))
+
+
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``score_toxicity``
+    would predict 0 for.  Null and empty texts stay."""
+    extended = docs.select("*", folded(F.col(text_col)).alias("_folded"))
+    return extended.mapInArrow(partial(_keep_clean, lexicon), docs.schema)
