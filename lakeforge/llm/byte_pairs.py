@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.tokens import BLANK, IDS, ODD_BLANK
+from lakeforge.llm.tokens import IDS, PartCache
 
 # The split pattern published with the rank files: contractions, words,
 # numbers, signs and white space.
@@ -82,7 +82,7 @@ class PrefixEncoder:
     edit only the bytes from there on are encoded again.
     """
 
-    def __init__(self, ranks: dict[bytes, int], keep: int = 1_000_000):
+    def __init__(self, ranks: dict[bytes, int], keep: int = 600_000):
         self.ranks, self.longest = ranks, max(map(len, ranks))
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.apart = Neighbours(ranks, self.tokens, keep)
@@ -117,36 +117,18 @@ class PrefixEncoder:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-class PatternEncoder(dict):
-    """Encodes each match of the split pattern apart, and keeps the ids of up
-    to ``keep`` blank-led parts, as texts repeat their words."""
+class PatternEncoder(PartCache):
+    """Encodes each match of the split pattern apart."""
 
     def __init__(self, path: str, pattern: str, keep: int = 400_000):
-        super().__init__()
+        super().__init__(keep)
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.prefixes, self.split, self.keep = PrefixEncoder(ranks), regex.compile(pattern), keep
-        self.matches: dict[str, bytes] = {}
+        self.prefixes, self.split = PrefixEncoder(ranks), regex.compile(pattern)
 
     def direct(self, part: str) -> bytes:
-        ids = []
-        for match in self.split.findall(part):
-            if match not in self.matches:
-                self.matches[match] = np.array(self.prefixes.encode(match.encode()), IDS).tobytes()
-            ids.append(self.matches[match])
-        return b"".join(ids)
-
-    def __missing__(self, part: str) -> bytes:
-        self[part] = ids = self.direct(" " + part)
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        if len(self) > self.keep:
-            self.clear()
-            self.matches.clear()
-        text = text or ""
-        first, *rest = [x[i > 0:] for i, x in enumerate(BLANK.split(text))] if ODD_BLANK.search(text) else text.split(" ")
-        return self.direct(first) + b"".join(map(self.__getitem__, rest))
+        ids = [i for match in self.split.findall(part) for i in self.prefixes.encode(match.encode())]
+        return np.array(ids, IDS).tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -30,8 +30,8 @@ OWN_SYMBOLS = 2000
 ENDINGS = 1024
 SYMBOLS = 1 + OWN_SYMBOLS + ENDINGS
 END, UNKNOWN = 0, SYMBOLS
-# Words whose counts every task holds; the others are joined.
-FREQUENT = 200_000
+# Most words whose counts every task holds; the others are joined.
+FREQUENT = 100_000
 FLUSH = 500_000
 # Bytes of a window in the spelling of unknown words.
 SPELLED = 4
@@ -139,8 +139,14 @@ class Vocabulary:
 
 def read_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     """Sum up a table of word counts (``word``, ``symbol``, ``n``)."""
-    frequent = [(bytes(r["word"]), r["n"]) for r in
-                counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").collect()]
+    least, held = 1, 0
+    for n, kinds in sorted(map(tuple, counts.groupBy("n").count().collect()), reverse=True):
+        held += kinds
+        if held > FREQUENT:
+            least = n + 1
+            break
+    frequent = sorted(((bytes(r["word"]), r["n"]) for r in counts.where(F.col("n") >= least).select("word", "n").collect()),
+                      key=lambda w: (-w[1], w[0]))
     rows = counts.groupBy("symbol").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"), F.expr("count_if(n = 1)"),
                                         F.expr("count_if(n = 2)")).collect()
     total, kinds = np.zeros(SYMBOLS), np.zeros(SYMBOLS)

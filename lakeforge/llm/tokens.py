@@ -18,24 +18,21 @@ ODD_BLANK = re.compile(r" \s")
 SIGNS = ".,;:!?%$*&|#"
 
 
-class TextEncoder(dict):
-    """Encodes texts with a byte-level vocabulary file.
+class PartCache(dict):
+    """Encodes texts part by part, a part beginning at a blank.
 
-    Texts repeat words, so the instance keeps the ids of each blank-led part
-    it has met, as little-endian unsigned 32-bit integers, up to ``keep``
-    parts, and calls the tokenizer for new ones only.
+    Texts repeat words, so the ids of each part met are kept without its
+    blank, as little-endian unsigned 32-bit integers, up to ``keep`` parts.
+    Signs at the end of a word are encoded apart from it.
     """
 
-    def __init__(self, path: str, keep: int = 400_000):
+    def __init__(self, keep: int):
         super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.keep = keep
-        self.signs: dict[str, bytes] = {}
+        self.keep, self.signs = keep, {}
 
     def direct(self, part: str) -> bytes:
-        return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, IDS).tobytes()
+        """The ids of a part that begins where a new piece does."""
+        raise NotImplementedError
 
     def __missing__(self, part: str) -> bytes:
         word = part.rstrip(SIGNS)
@@ -59,6 +56,19 @@ class TextEncoder(dict):
         return (self.direct(first) if first else b"") + b"".join(map(self.__getitem__, rest))
 
 
+class TextEncoder(PartCache):
+    """Encodes with a byte-level vocabulary file of the tokenizers library."""
+
+    def __init__(self, path: str, keep: int = 400_000):
+        super().__init__(keep)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+
+    def direct(self, part: str) -> bytes:
+        return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, IDS).tobytes()
+
+
 @lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
     """The encoder that the tasks of one Python worker share."""
