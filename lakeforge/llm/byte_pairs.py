@@ -12,6 +12,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.llm.common import sliced
 from lakeforge.llm.tokens import IDS, PartCache
 
 # The split pattern published with the rank files: contractions, words,
@@ -139,7 +140,7 @@ def pattern_encoder(path: str, pattern: str) -> PatternEncoder:
 
 def _encode(path: str, pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = pattern_encoder(path, pattern)
-    for batch in batches:
+    for batch in sliced(batches):
         ids = [encoder.encode(t.as_py()) for t in batch["text"]]
         yield pa.record_batch([batch["id"], pa.array(ids, pa.binary())], names=["id", "ids"])
 
@@ -159,7 +160,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
 
 def _decode(path: str, pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tokens = pattern_encoder(path, pattern).prefixes.tokens
-    for batch in batches:
+    for batch in sliced(batches):
         texts = [b"".join(map(tokens.__getitem__, np.frombuffer(x.as_py() or b"", IDS).tolist())) for x in batch["ids"]]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 

@@ -19,6 +19,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that what Python makes
+    of a batch stays small; memory that Arrow no longer uses is given back."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()
+
+
 def hash128(column) -> list:
     """Two independent 64-bit hashes that together stand for a long text."""
     return [F.xxhash64(column), F.xxhash64(F.lit("second"), column)]

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import stored
+from lakeforge.llm.common import sliced, stored
 
 OWN_SYMBOLS = 2000
 ENDINGS = 1024
@@ -59,7 +59,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                 pa.array(counts.values(), pa.int64())], names=["word", "symbol", "n"])
 
     counts: Counter[bytes] = Counter()
-    for batch in batches:
+    for batch in sliced(batches):
         for text in batch["text"]:
             counts.update(words_of(text.as_py()))
             if len(counts) > FLUSH:
@@ -179,7 +179,7 @@ def _sequence(vocabulary: Vocabulary, speller: Speller, batches: Iterator[pa.Rec
     inside[:OWN_SYMBOLS] = 0
     base, inside[-1] = np.log10(n + 1), 0
     row = TaskContext.get().partitionId() << 33
-    for batch in batches:
+    for batch in sliced(batches):
         rows = []
         for doc, train, text in zip(batch["id"].to_pylist(), batch["train"].to_pylist(), batch["text"]):
             words = words_of(text.as_py())
@@ -250,7 +250,7 @@ def _gather(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     each state, then the starts."""
     states = len(model.start)
     total = np.zeros((SYMBOLS + states + 1, states))
-    for batch in batches:
+    for batch in sliced(batches):
         joined = np.concatenate([np.frombuffer(x.as_py(), "<u2") for x in batch["symbols"]] or [np.empty(0, "<u2")])
         for k in range(0, len(joined), SEGMENT * SEGMENTS):
             starts, moves, emissions = expected_counts(model, joined[k:k + SEGMENT * SEGMENTS])

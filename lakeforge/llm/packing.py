@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.llm.common import sliced
 from lakeforge.llm.tokens import IDS, text_encoder
 
 
@@ -60,7 +61,7 @@ def _pack(path: str, end_id: int, length: int, most_open: int, batches: Iterator
     encoder, sequences = text_encoder(path), OpenSequences(length, most_open)
     base = TaskContext.get().partitionId() << 33
     end, width = np.array([end_id], IDS).tobytes(), IDS.itemsize
-    for batch in batches:
+    for batch in sliced(batches):
         pieces = []
         for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
             ids = encoder.encode(text.as_py()) + end

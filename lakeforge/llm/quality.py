@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import stored
+from lakeforge.llm.common import sliced, stored
 
 # The most frequent function words of each language.
 COMMON_WORDS = {
@@ -82,7 +82,7 @@ SCHEMA = pa.schema([("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_sym
 
 
 def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         rows = list(zip(*(measure(t.as_py()) for t in batch["text"]))) or [()] * len(SCHEMA)
         columns = [pa.array(r, f.type) for r, f in zip(rows, SCHEMA)]
         kept = [n for n in batch.schema.names if n != "text"]
@@ -137,7 +137,7 @@ def _verdicts(refs: dict, limits: dict, batch: pa.RecordBatch) -> tuple[np.ndarr
 
 
 def _judge(refs: dict, limits: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         names = [x for x in batch.schema.names if x not in ("classes", "common", "lang")]
         yield pa.record_batch([*[batch[x] for x in names], *map(pa.array, _verdicts(refs, limits, batch))],
                               names=[*names, "char_distance", "word_distance", "kept"])
@@ -145,7 +145,7 @@ def _judge(refs: dict, limits: dict, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _keep_good(refs: dict, limits: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass on the kept rows, without the two helper columns at the end."""
-    for batch in batches:
+    for batch in sliced(batches):
         text, lang = batch.columns[-2:]
         own = next(_measure_batches([pa.record_batch([text, lang], names=["text", "lang"])]))
         rows = pa.RecordBatch.from_arrays(batch.columns[:-2], schema=pa.schema(list(batch.schema)[:-2]))

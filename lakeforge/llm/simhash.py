@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import components, stored
+from lakeforge.llm.common import components, sliced, stored
 
 BITS = 64
 # Shingles hashed at a time: bounds the memory that a very long text takes.
@@ -44,7 +44,7 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
     """One row (``id``, ``print``) per document, read as whole texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             prints = [fingerprint(t.as_py(), shingle) for t in batch["text"]]
             yield pa.record_batch([batch["id"], pa.array(prints, pa.int64())], names=["id", "print"])
 

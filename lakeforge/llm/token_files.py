@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.llm.common import sliced
 from lakeforge.llm.tokens import IDS, text_encoder
 from lakeforge.session import local_path, read_text_file, write_text_file
 
@@ -60,7 +61,7 @@ def _write_ids(folder: str, path: str, end_id: int, dtype: str, batches: Iterato
     sizes: list[int] = []
 
     def write(out) -> None:
-        for batch in batches:
+        for batch in sliced(batches):
             docs.append(batch["id"].to_numpy(zero_copy_only=False).astype(OFFSETS))
             for text in batch["text"]:
                 ids = np.append(np.frombuffer(encoder.encode(text.as_py()), IDS), end_id).astype(dtype)

@@ -59,7 +59,7 @@ class PartCache(dict):
 class TextEncoder(PartCache):
     """Encodes with a byte-level vocabulary file of the tokenizers library."""
 
-    def __init__(self, path: str, keep: int = 400_000):
+    def __init__(self, path: str, keep: int = 250_000):
         super().__init__(keep)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import stored
+from lakeforge.llm.common import sliced, stored
 
 # Letters that are drawn like Latin ones (Cyrillic, Greek), the digits and
 # signs that replace letters, and ``l``, which ``1`` and ``|`` also stand for.
@@ -71,7 +71,7 @@ def density(machine: ahocorasick.Automaton, text: str) -> float:
 
 def _densities(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     machine = lexicon.automaton()
-    for batch in batches:
+    for batch in sliced(batches):
         values = [density(machine, t.as_py() or "") for t in batch["text"]]
         yield pa.record_batch([batch["id"], pa.array(values, pa.float64())], names=["id", "density"])
 
@@ -171,7 +171,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", te
 def _keep_clean(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass on the rows below a score of 0.5, without the folded text."""
     machine = lexicon.automaton()
-    for batch in batches:
+    for batch in sliced(batches):
         clean = [density(machine, t.as_py() or "") < lexicon.middle for t in batch.columns[-1]]
         rows = pa.RecordBatch.from_arrays(batch.columns[:-1], schema=pa.schema(list(batch.schema)[:-1]))
         yield rows.filter(pa.array(clean, pa.bool_()))
