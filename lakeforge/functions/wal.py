@@ -38,7 +38,7 @@ def operation(data="data") -> Column:
 
 def raw_field(data, name: str) -> Column:
     """The raw value token of field ``name`` (any type name), else null."""
-    pattern = r"(?:^|\s)" + re.escape(name) + r"\[[^\]]*\]:('(?:[^']|'')*'|[^\s']+)"
+    pattern = r"(?:^|\s)" + re.escape(name) + r"\[[^\]]*\]:('[^']*+(?:''[^']*+)*+'|[^\s']+)"
     d = _col(data)
     return F.when(d.rlike(pattern), F.regexp_extract(d, pattern, 1))
 
@@ -59,7 +59,8 @@ def field_timestamp(data, name: str) -> Column:
 
 # One field: name, any bracketed type name, then a quoted value ('' inside
 # for a quote) or a bare token.  Group 1 is the name, group 2 the raw value.
-FIELD_PATTERN = r"(?:^|\s)(\w+)\[[^\]]*\]:('(?:[^']|'')*'|[^\s']+)"
+# The quantifiers never give back, so that long values need no deep stack.
+FIELD_PATTERN = r"(?:^|\s)(\w+)\[[^\]]*\]:('[^']*+(?:''[^']*+)*+'|[^\s']+)"
 
 
 def field_arrays(data="data") -> tuple[Column, Column]:

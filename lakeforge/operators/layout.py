@@ -46,9 +46,17 @@ def compact(spark: SparkSession, src: str, dst: str, target_mb: int = 128, where
     else:
         part_bytes = input_bytes(spark, src)
     n = files_for(part_bytes, target_mb)
-    writer = chosen.repartition(n).write.mode("errorifexists")
     if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
+        # each partition gets its share of the files, at least one
+        sizes = chosen.groupBy(*partition_cols).agg(F.count("*").alias("_rows"))
+        total, folders = sizes.agg(F.sum("_rows"), F.count("*")).first()
+        share = sizes.select(F.struct(*partition_cols).alias("_folder"), F.ceil(F.col("_rows") * n / (total or 1)).alias("_files"))
+        dealt = (chosen.join(share, F.struct(*partition_cols).eqNullSafe(F.col("_folder")))
+                 .withColumn("_part", F.pmod(F.xxhash64(*chosen.columns), F.col("_files"))))
+        writer = (dealt.repartition(n + folders, *partition_cols, "_part").select(*chosen.columns)
+                  .write.mode("errorifexists").partitionBy(*partition_cols))
+    else:
+        writer = chosen.repartition(n).write.mode("errorifexists")
     writer.parquet(dst)
     out = spark.read.parquet(dst)
     if where:

@@ -9,11 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-# Lookups above this many rows are joined with a shuffle instead of being
-# broadcast; the bound is checked at run time, never assumed.  Lookup rows
-# are narrow (codes, names, rates), so this keeps a broadcast to a few MB.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def _cols(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -96,27 +91,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.  Reads at most
-    ``max_rows + 1`` rows, so the check costs little even on a large input."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a fact table to a lookup without shuffling the fact when the
-    lookup is proven small; otherwise a normal (shuffled) join."""
-    if row_count_at_most(dim, max_rows):
-        return fact.join(F.broadcast(dim), on, how)
+def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join a fact table to a lookup.  Spark broadcasts the lookup if its
+    bytes, as known or as measured at run time, stay under the session's
+    threshold, and shuffles both sides otherwise."""
     return fact.join(dim, on, how)
 
 
-def enrich(df: DataFrame, other: DataFrame, on, how: str = "left") -> DataFrame:
-    """Equi-join; Spark chooses broadcast, shuffle-hash or sort-merge from
-    statistics and adaptive execution switches at run time."""
-    return df.join(other, on, how)
-
-
 def union_batches(*dfs: DataFrame) -> DataFrame:
     """Bag union by column name; columns missing from a batch become null."""
     out = dfs[0]

@@ -13,7 +13,7 @@ from lakeforge.functions.dates import parse_timestamp
 from lakeforge.operators import changes as ch
 from lakeforge.operators.relational import snapshot_diff, spread
 from lakeforge.plans.retail import ORDER_TIES, SQL_LATEST_PRODUCTS, SQL_ORDER_TS, current_orders, latest_products
-from lakeforge.session import new_work_path, read_table, write_text_file
+from lakeforge.session import new_work_path, read_table, read_text_file, write_text_file
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "shipping_date", "expected_delivery_date",
                  "actual_delivery_date", "shipping_tier_id", "supplier_id", "order_channel")
@@ -28,8 +28,8 @@ CUSTOMER_VALUES = ("email", "phone_number", "city", "loyalty_tier")
 
 def parse_wal_events(wal_rows: DataFrame, key: str = "order_id") -> DataFrame:
     """Change rows only, with operation word and the quoted key value."""
-    raw = wal.raw_field("data", key)
-    key_col = F.when(raw.startswith("'"), wal.field_text("data", key))
+    raw = wal.raw_from_arrays(*wal.field_arrays("data"), key)
+    key_col = F.when(raw.startswith("'"), wal.unquote(raw))
     return (spread(wal_rows).filter(~wal.is_transaction_marker())
             .select("lsn", "xid", wal.operation().alias("_cdc_op"), key_col.alias(key), "data"))
 
@@ -253,17 +253,26 @@ def prune_history_job(spark: SparkSession, root: str, now=DEFAULT_NOW, retain_ho
     return spark.read.parquet(out)
 
 
-def customer_feed_propagation_job(spark: SparkSession, root: str, last_version: int | None = None) -> DataFrame:
-    """Downstream table at the last processed version, then one propagation
-    run; the new state is written before the new mark is stored."""
+def customer_feed_propagation_job(spark: SparkSession, root: str, last_version: int | None = None,
+                                  target: str | None = None) -> DataFrame:
+    """Propagate the customer change feed to the downstream table ``target``.
+
+    A target with a stored mark goes on behind it, and stays as it is if the
+    feed holds nothing newer.  A new one starts from the state at
+    ``last_version``.  The new state is written before its mark is stored."""
     cdf = _cdf(spark, root)
-    last = middle_version(cdf) if last_version is None else last_version
-    out = new_work_path(spark, "customer_downstream")
-    ch.as_of_version(cdf, CUSTOMER_KEY, CUSTOMER_VALUES, last).write.mode("overwrite").parquet(f"{out}/v{last}")
-    target = spark.read.parquet(f"{out}/v{last}")
-    state, mark = ch.propagate_changes(target, cdf, CUSTOMER_KEY, CUSTOMER_VALUES, last)
-    state.write.mode("overwrite").parquet(f"{out}/v{mark}")
-    write_text_file(spark, f"{out}/_mark", str(mark))
+    out = target or new_work_path(spark, "customer_downstream")
+    stored = read_text_file(spark, f"{out}/_mark")
+    if stored is None:
+        last = middle_version(cdf) if last_version is None else last_version
+        ch.as_of_version(cdf, CUSTOMER_KEY, CUSTOMER_VALUES, last).write.mode("overwrite").parquet(f"{out}/v{last}")
+        write_text_file(spark, f"{out}/_mark", str(last))
+    else:
+        last = int(stored)
+    state, mark = ch.propagate_changes(spark.read.parquet(f"{out}/v{last}"), cdf, CUSTOMER_KEY, CUSTOMER_VALUES, last)
+    if mark != last:
+        state.write.mode("overwrite").parquet(f"{out}/v{mark}")
+        write_text_file(spark, f"{out}/_mark", str(mark))
     return spark.read.parquet(f"{out}/v{mark}")
 
 

@@ -153,6 +153,33 @@ def convert_order_currency_job(spark: SparkSession, root: str, targets=DEFAULT_T
 
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
+def revenue_at_latest_rates(order_feed, order_lines, rates: DataFrame, currencies=("INR", "USD", "EUR")) -> DataFrame:
+    """Total revenue of all orders, one row per currency at its newest rate.
+
+    INR is the currency of the prices.  A currency without a rate keeps its
+    row with nulls."""
+    spark = order_feed.sparkSession
+    placed = order_feed.select("order_id").distinct()
+    per_order = sold_lines(order_lines).groupBy("order_id").agg(F.sum(line_value()).alias("value"))
+    total = per_order.join(placed, "order_id", "left_semi").agg(
+        F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(28,2)").alias("revenue_inr"))
+    newest = rates.groupBy(F.col("target_currency").alias("currency")).agg(
+        F.max_by(F.struct("rate_date", "exchange_rate"), "rate_date").alias("r"))
+    wanted = spark.createDataFrame([(c,) for c in currencies], "currency string")
+    own = F.col("currency") == "INR"
+    rated = (wanted.join(newest, "currency", "left").crossJoin(F.broadcast(total))
+             .withColumn("rate_date", F.when(~own, F.col("r.rate_date")))
+             .withColumn("exchange_rate", F.when(own, F.lit(1.0)).otherwise(F.col("r.exchange_rate").cast("double"))))
+    return rated.select("currency", "revenue_inr", "rate_date", "exchange_rate",
+                        (F.col("revenue_inr").cast("double") * F.col("exchange_rate")).alias("revenue"))
+
+
+def revenue_in_currency_today_job(spark: SparkSession, root: str) -> DataFrame:
+    """Total revenue in INR, USD and EUR at the latest available rate."""
+    return revenue_at_latest_rates(read_table(spark, root, "order_feed"), read_table(spark, root, "order_lines"),
+                                   flatten_rates(read_table(spark, root, "fx_rates")))
+
+
 def _reference_sql():
     from lakeforge.plans.customers import SQL_REPAIRED_TAGGED, _sql_date
     from lakeforge.plans.retail import SQL_CURRENT_ORDERS, SQL_SOLD_LINES

@@ -163,8 +163,7 @@ def supplier_contribution(order_lines, product_feed, supplier_list) -> DataFrame
     """Revenue per supplier and its share of the total.
 
     Lines are summed per product before meeting the product rows; the share
-    divides by a window over the per-supplier result, whose size is the
-    number of suppliers.
+    divides by a total of one row.
     """
     per_product = (sold_lines(order_lines, need_product=True).groupBy("product_id")
                    .agg(F.sum(line_value()).alias("revenue")))
@@ -173,8 +172,9 @@ def supplier_contribution(order_lines, product_feed, supplier_list) -> DataFrame
                  .filter(F.col("supplier_id").isNotNull()))
     per_supplier = (per_product.join(suppliers, "product_id").groupBy("supplier_id")
                     .agg(F.sum("revenue").cast(MONEY).alias("revenue")))
-    share = F.col("revenue").cast("double") / F.sum(F.col("revenue").cast("double")).over(Window.partitionBy())
-    named = lookup_join(per_supplier, supplier_list.select("supplier_id", "supplier_name"), "supplier_id")
+    total = per_supplier.agg(F.sum(F.col("revenue").cast("double")).alias("total"))
+    share = F.col("revenue").cast("double") / F.col("total")
+    named = lookup_join(per_supplier.crossJoin(F.broadcast(total)), supplier_list.select("supplier_id", "supplier_name"), "supplier_id")
     return named.select("supplier_id", "supplier_name", "revenue", share.alias("share"))
 
 

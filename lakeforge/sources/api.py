@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ PAGE_SCHEMA = "request_id string, page int, http_status int, payload string"
 
 
 def read_api_pages(requests: DataFrame, fetch: Callable[[str, dict], tuple[int, str]],
-                   results_key: str = "results", max_pages: int = 10_000, retries: int = 3,
+                   results_key: str = "results", retries: int = 3,
                    pause_seconds: float = 0.0) -> DataFrame:
     """One row per fetched page: pages run from 1 until ``results_key`` is
     empty; non-200 answers are retried, then kept with their status."""
@@ -28,7 +29,7 @@ def read_api_pages(requests: DataFrame, fetch: Callable[[str, dict], tuple[int,
         for batch in batches:
             out = []
             for rid, url in zip(batch["request_id"], batch["url"]):
-                for page in range(1, max_pages + 1):
+                for page in count(1):
                     status, text = 0, None
                     for attempt in range(retries):
                         status, text = fetch(url, {"page": page})

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators.changes import upsert
-from lakeforge.session import list_files, path_exists, write_text_file
+from lakeforge.session import list_files, path_exists, read_text_file, write_text_file
 
 
 def running_counts(stream: DataFrame, key: Column, key_name: str, count_name: str = "count") -> DataFrame:
@@ -31,11 +31,12 @@ def _batches(spark: SparkSession, target: str) -> list[int]:
 
 
 def latest_state(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """The newest complete micro-batch folder of ``target``."""
-    ids = _batches(spark, target)
-    if not ids:
+    """The newest complete micro-batch folder of ``target``, which the sinks
+    name only after they have written it."""
+    latest = read_text_file(spark, f"{target}/_LATEST")
+    if latest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{target}/batch={ids[-1]}")
+    return spark.read.schema(schema).parquet(f"{target}/batch={latest}")
 
 
 def write_complete(target: str):

@@ -42,6 +42,7 @@ def test_lookup_join_broadcasts_small_side(spark):
     fact = spark.range(1000).withColumn("k", F.col("id") % 3)
     dim = spark.createDataFrame([(0, "zero"), (1, "one")], "k long, name string")
     joined = relational.lookup_join(fact, dim, "k")
+    joined.collect()  # the sizes measured on the way decide the final plan
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert joined.filter("name IS NULL").count() == 333 + 1 - 1
