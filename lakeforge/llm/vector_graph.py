@@ -16,7 +16,7 @@ from lakeforge.llm.common import components, stored
 
 # Least vectors per shard, neighbours kept per node and shard, candidates they
 # are picked from, and by how much a kept neighbour must beat a pruned one.
-SHARD, DEGREE, NEAR, FAR, ALPHA = 256, 16, 48, 16, 1.2
+SHARD, DEGREE, NEAR, FAR, ALPHA = 512, 16, 48, 16, 1.2
 # Start nodes per shard, and expansions outside the range before a search ends.
 MEDOIDS, PATIENCE = 16, 32
 AUDITED = 512
@@ -76,12 +76,12 @@ def _build(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[np.append(a, b)], "to": ids[np.append(b, a)]}).drop_duplicates()
 
 
-def range_search(nodes: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, least: float) -> np.ndarray:
+def range_search(nodes: np.ndarray, begins: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, least: float) -> np.ndarray:
     """Which nodes each query finds with similarity ``least`` or more.
 
     The search starts at medoids and always expands the closest node met.  It
     goes on while that node is in range, and for ``PATIENCE`` steps outside.
-    ``neighbours`` has a row of node numbers per node, filled up with itself.
+    The neighbours of node ``i`` are ``neighbours[begins[i]:begins[i + 1]]``.
     """
     anchors = np.unique(np.linspace(0, len(nodes) - 1, MEDOIDS).astype(int))
     group = (nodes @ nodes[anchors].T).argmax(1)
@@ -97,9 +97,11 @@ def range_search(nodes: np.ndarray, neighbours: np.ndarray, queries: np.ndarray,
         go_on = (value > -np.inf) & (outside[active] <= PATIENCE)
         active, best = active[go_on], best[go_on]
         waiting[active, best] = -np.inf
-        reached = neighbours[best]
-        who, what = np.nonzero(met[active[:, None], reached] == -np.inf)
-        q, node = active[who], reached[who, what]
+        sizes = begins[best + 1] - begins[best]
+        node = neighbours[np.arange(sizes.sum()) + np.repeat(begins[best] - np.cumsum(sizes) + sizes, sizes)]
+        q = np.repeat(active, sizes)
+        new = met[q, node] == -np.inf
+        q, node = q[new], node[new]
         met[q, node] = waiting[q, node] = np.einsum("ij,ij->i", queries[q], nodes[node])
     return met >= least
 
@@ -111,17 +113,18 @@ def _search(least: float, graph: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFr
         return pd.DataFrame({"id": [], "links": [], "root": []}).astype("int64")
     graph = graph.sort_values("id")
     ids, queries = graph["id"].to_numpy(), asked["id"].to_numpy()
-    lists = [np.append(i, np.searchsorted(ids, own := np.asarray(n))[np.isin(own, ids)])
-             for i, n in enumerate(graph["neighbours"])]
-    width = max(map(len, lists))
-    neighbours = np.array([np.pad(x, (0, width - len(x)), mode="edge") for x in lists]).astype(int)
+    listed = np.concatenate([np.asarray(n, np.int64) for n in graph["neighbours"]])
+    owner = np.repeat(np.arange(len(ids)), [len(n) for n in graph["neighbours"]])
+    at = np.minimum(np.searchsorted(ids, listed), len(ids) - 1)
+    here = ids[at] == listed
+    neighbours, begins = at[here], np.concatenate([[0], np.cumsum(np.bincount(owner[here], minlength=len(ids)))])
     nodes, home, copies = _matrix(graph["unit"]), graph["home"].to_numpy(bool), graph["copies"].to_numpy()
     vectors, links = _matrix(asked["unit"]), np.zeros(len(queries), int)
     node_root, query_root = ids.copy(), queries.copy()
-    step = max(1, (1 << 21) // len(ids))
+    step = max(1, (1 << 19) // len(ids))
     found = []
     for k in range(0, len(queries), step):
-        hits = range_search(nodes, neighbours, vectors[k:k + step], least)
+        hits = range_search(nodes, begins, neighbours, vectors[k:k + step], least)
         links[k:k + step] = (hits & home & (ids != queries[k:k + step, None])) @ copies
         q, node = np.nonzero(hits)
         found.append((q + k, node))
@@ -183,7 +186,7 @@ def _search_links(vectors: DataFrame, pivots: dict, first: dict, size: int, leas
     reach = math.cos(min(2 * math.acos(least), math.pi))
     routed = stored(vectors.mapInArrow(partial(_route, pivots, first, nearest, reach), unit), "routed")
     member = routed.select("id", "unit", "copies", F.posexplode(F.slice("shards", 1, 2)).alias("rank", "shard"))
-    parts = {r["shard"]: -(-r["n"] // (4 * size)) for r in member.groupBy("shard").agg(F.count("*").alias("n")).collect()}
+    parts = {r["shard"]: -(-r["n"] // (2 * size)) for r in member.groupBy("shard").agg(F.count("*").alias("n")).collect()}
     spark = vectors.sparkSession
     part = spark.createDataFrame(sorted(parts.items()), "shard long, parts long")
     member = stored(member.join(F.broadcast(part), "shard").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
@@ -239,7 +242,7 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
         F.min("id").alias("id"), F.any_value("label").alias("label"), F.any_value("unit").alias("unit"),
         F.count("*").alias("copies")), "distinct_vectors")
     vectors = merged.select("id", "label", "unit", "copies")
-    size = max(SHARD, 4 * math.isqrt(vectors.count()))
+    size = max(SHARD, math.isqrt(vectors.count()))
     picked = vectors.where(F.pmod(F.xxhash64("id"), F.lit(size)) == 0).select("label", "id", "unit")
     lone = vectors.groupBy("label").agg(F.min_by(F.struct("id", "unit"), "id").alias("v")).select("label", "v.id", "v.unit")
     pivots, first, total = {}, {}, 0
