@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -16,6 +17,10 @@ BLANK = re.compile(r"(?= \S)")
 ODD_BLANK = re.compile(r" \s")
 # Signs that never join the letters before them in one piece.
 SIGNS = ".,;:!?%$*&|#"
+LATIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+# How byte-level vocabularies write the blank and other bytes without a sign.
+BLANK_SIGN = "\u0120"
+BYTE_SIGNS = {byte: 0x100 + 33 + k for k, byte in enumerate([*range(0x7f, 0xa1), 0xad])}
 
 
 class PartCache(dict):
@@ -64,10 +69,39 @@ class TextEncoder(PartCache):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
 
     def direct(self, part: str) -> bytes:
+        """Latin letters, after a blank or not, are always one piece, which
+        the vocabulary's model takes as it is."""
+        blank = part[:1] == " "
+        word = part[blank:]
+        if LATIN.fullmatch(word):
+            piece = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
+            return array("I", [t.id for t in self.model.tokenize(BLANK_SIGN * blank + piece)]).tobytes()
         return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, IDS).tobytes()
 
+    def __missing__(self, part: str) -> bytes:
+        """A line break between two signs is a piece of its own, so words on
+        both sides are kept apart; no part begins with a break, which leaves
+        that form to words that follow one."""
+        head, _, tail = part.rpartition("\n")
+        if head and tail and not head[-1].isspace() and not tail[0].isspace():
+            ids = self[head] + self["\n" + tail]
+        elif not head and tail and tail != part and not tail[0].isspace():
+            word = tail.rstrip(SIGNS)
+            if not word[-1:].isalpha():
+                word = tail
+            signs = tail[len(word):]
+            for piece in ("\n", signs):
+                if piece not in self.signs:
+                    self.signs[piece] = self.direct(piece)
+            ids = self.signs["\n"] + self.direct(word) + self.signs[signs]
+        else:
+            return super().__missing__(part)
+        self[part] = ids
+        return ids
+
 
 @lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from lakeforge.llm import (boilerplate, byte_pairs, common, hidden_markov, packing, quality, sharding, simhash,
                            token_files, toxicity, vector_graph)
+from lakeforge.llm.tokens import IDS, TextEncoder
 from lakeforge.session import new_work_path
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -220,3 +221,13 @@ def test_vector_links_match_brute_force(spark):
     assert 0.95 * (near.sum() - len(x)) <= links <= near.sum() - len(x)
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, _, _ in odd)
     assert vector_graph.link_vectors(table.limit(0)).count() == 0
+
+
+def test_part_encoder_gives_the_ids_of_whole_texts():
+    """Line breaks, signs, accents and blanks in odd places (texts made up for the test)."""
+    texts = ["a.\nb", "a\n\nb. c", "x\n.b d", "a b\n", "\n a\nb", "y \nq \nr", "a b\r\nc d\n\te f\x85\ng h\n1.,", " a\n b",
+             "z a.\n.b,\nc!", "für über\nélan, naïve.\nÀ la", "it's  'll x's. don't 1,000", "a　 b", "", " "]
+    encoder = TextEncoder(VOCABULARY)
+    for text in texts * 2:
+        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), IDS).tolist() == whole
