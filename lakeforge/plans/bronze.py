@@ -141,6 +141,10 @@ def publish_table(df: DataFrame, name: str, path: str | None = None, comment: st
     return {"type": desc.get("Type"), "location": desc.get("Location")}
 
 
+# Marks the tables that the publishing job made and may define anew.
+PUBLISHED = "published_by=lakeforge"
+
+
 def publish_table_job(spark: SparkSession, root: str, name: str = "bronze.suppliers") -> DataFrame:
     """Managed then external publication of the supplier list; the managed
     drop removes its files, the external drop keeps them, and a table
@@ -149,9 +153,9 @@ def publish_table_job(spark: SparkSession, root: str, name: str = "bronze.suppli
     src = read_table(spark, root, "supplier_list")
     if spark.catalog.tableExists(name):
         kind = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-        if kind.get("Type") != "EXTERNAL":
-            raise RuntimeError(f"{name} already exists as a managed table")
-        spark.sql(f"DROP TABLE {name}")  # an external table: only its definition goes, files stay
+        if kind.get("Type") != "EXTERNAL" or PUBLISHED not in kind.get("Table Properties", ""):
+            raise RuntimeError(f"{name} already exists and was not published by this job")
+        spark.sql(f"DROP TABLE {name}")  # only its definition goes, files stay
     managed = publish_table(src, name, comment="supplier list, managed")
     spark.sql(f"DROP TABLE {name}")
     if managed["location"] and path_exists(spark, managed["location"]):
@@ -161,7 +165,7 @@ def publish_table_job(spark: SparkSession, root: str, name: str = "bronze.suppli
     spark.sql(f"DROP TABLE {name}")
     if not path_exists(spark, ext_path):
         raise RuntimeError("dropping the external table removed its files")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{ext_path}'")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{ext_path}' TBLPROPERTIES ('published_by' = 'lakeforge')")
     return spark.table(name)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions import wal
 from lakeforge.functions.dates import parse_timestamp
 from lakeforge.operators import changes as ch
-from lakeforge.operators.relational import snapshot_diff, spread
+from lakeforge.operators.relational import snapshot_diff, spread, value_counts
 from lakeforge.plans.retail import ORDER_TIES, SQL_LATEST_PRODUCTS, SQL_ORDER_TS, current_orders, latest_products
 from lakeforge.session import new_work_path, read_table, read_text_file, write_text_file
 
@@ -148,14 +148,16 @@ def decode_wal_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_change_log_job(spark: SparkSession, root: str) -> DataFrame:
-    """Lands the log, writes the snapshot part, appends the events, and
-    returns the bronze change log."""
+    """Lands the log, writes the snapshot part, appends the events, writes the
+    rows per operation beside them, and returns the bronze change log."""
     out = new_work_path(spark, "orders_cdc")
     landed = _land_wal(spark, root, out)
     log = orders_change_log(read_table(spark, root, "order_feed"), landed)
     log.filter("_load_type = 'initial_load'").write.mode("overwrite").parquet(f"{out}/bronze_log")
     log.filter("_load_type = 'cdc_event'").write.mode("append").parquet(f"{out}/bronze_log")
-    return spark.read.parquet(f"{out}/bronze_log")
+    written = spark.read.parquet(f"{out}/bronze_log")
+    value_counts(written, "_load_type", "_cdc_op").write.mode("overwrite").parquet(f"{out}/operation_counts")
+    return written
 
 
 def orders_wal_to_silver_job(spark: SparkSession, root: str) -> DataFrame:

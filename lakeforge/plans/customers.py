@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions.dates import age_years, strict_date, tenure_days
 from lakeforge.functions.text import (format_phone, full_name, is_blank, is_valid_email,
                                       mask_all_but_last, phone_text, repair_email, sha256_hex)
-from lakeforge.operators.quality import issue_summary, split_quarantine, tag_first_failure
+from lakeforge.operators.quality import issue_summary, length_profile, revalidate, split_quarantine, tag_first_failure
 from lakeforge.operators.relational import latest_per_key
 from lakeforge.plans.retail import CUSTOMER_TIES
 from lakeforge.session import new_work_path, read_table
@@ -101,12 +101,14 @@ def silver_customers(feed: DataFrame, as_of=DEFAULT_AS_OF, at=None):
 
 
 def run_silver_customers(spark: SparkSession, feed: DataFrame, out: str, as_of=DEFAULT_AS_OF, at=None):
-    """Write the tagged rows once, then silver and quarantine from that copy.
+    """Write the issue counts before and after the repair and the tagged rows,
+    then silver and quarantine from that copy.
 
     Every write is an overwrite of its own folder, so a rerun leaves both
     tables unchanged; the tagged copy cuts lineage so the feed is scanned once.
     """
     at = at if at is not None else dt.datetime.combine(as_of, dt.time())
+    issues_by_stage(feed).write.mode("overwrite").parquet(f"{out}/issue_counts")
     tag_customers(feed).write.mode("overwrite").parquet(f"{out}/tagged")
     tagged = spark.read.parquet(f"{out}/tagged")
     clean, rejected = split_quarantine(tagged, at)
@@ -138,11 +140,15 @@ def dq_first_failure_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_issue_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per first failing rule before and after the repair."""
+    return issues_by_stage(read_table(spark, root, "customer_feed"))
+
+
+def issues_by_stage(feed: DataFrame) -> DataFrame:
     """Rows per first failing rule before and after the repair.
 
     Both stages are tagged in one projection and counted in one aggregate.
     """
-    feed = read_table(spark, root, "customer_feed")
     before = tag_first_failure(feed, customer_rules(), "_before")
     both = tag_first_failure(before, customer_rules(repair_email("email")), "_after")
     stages = F.array(F.struct(F.lit("before_repair").alias("stage"), F.col("_before").alias("_dq_issue")),
@@ -152,8 +158,10 @@ def dq_issue_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_emails_job(spark: SparkSession, root: str) -> DataFrame:
-    """Raw and repaired emails with their validity before and after the repair."""
+    """Raw and repaired emails with their validity before and after the repair;
+    the counts of invalid ones are written to the work folder."""
     feed = read_table(spark, root, "customer_feed")
+    revalidate(feed, "email", is_valid_email, repair_email).write.parquet(new_work_path(spark, "invalid_emails"))
     repaired = repair_email("email")
     return feed.select("customer_id", "ingested_at", "email", repaired.alias("email_repaired"),
                        is_valid_email("email").alias("valid_before"),
@@ -161,8 +169,10 @@ def repair_emails_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def format_phone_numbers_job(spark: SparkSession, root: str) -> DataFrame:
-    """Raw numeric phones as text and in the +91- display form."""
+    """Raw numeric phones as text and in the +91- display form; the histogram
+    of their lengths is written to the work folder."""
     feed = read_table(spark, root, "customer_feed")
+    length_profile(feed, phone_text("phone_number"), "phone_length").write.parquet(new_work_path(spark, "phone_lengths"))
     return feed.select("customer_id", "ingested_at", phone_text("phone_number").alias("phone_text"),
                        format_phone("phone_number").alias("phone_formatted"))
 
@@ -170,8 +180,7 @@ def format_phone_numbers_job(spark: SparkSession, root: str) -> DataFrame:
 def phone_length_profile_job(spark: SparkSession, root: str) -> DataFrame:
     """Histogram of raw phone-number text lengths."""
     feed = read_table(spark, root, "customer_feed")
-    return (feed.groupBy(F.length(phone_text("phone_number")).alias("phone_length"))
-            .agg(F.count(F.lit(1)).alias("rows")))
+    return length_profile(feed, phone_text("phone_number"), "phone_length")
 
 
 def customer_age_tenure_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -22,6 +22,9 @@ ORDER_DATE_COLUMNS = ("order_date", "shipping_date", "expected_delivery_date", "
 SHIPPING_TIERS = ("ST-01", "ST-02", "ST-03", "ST-04", "ST-05")
 
 
+REPORT_SCHEMA = "rule_name string, mode string, processed bigint, failed bigint"
+
+
 def _orders(spark, root):
     return read_table(spark, root, "order_feed")
 
@@ -51,12 +54,14 @@ def silver_orders(order_feed: DataFrame):
 
 
 def silver_orders_expectations_job(spark: SparkSession, root: str) -> DataFrame:
-    """Writes silver orders (counting expectations in the same pass) and
-    returns the written table."""
+    """Writes silver orders and, beside them, each expectation's processed and
+    failed rows, counted in the same pass; returns the orders."""
     out = new_work_path(spark, "silver_orders")
-    silver, _ = silver_orders(_orders(spark, root))
-    silver.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    silver, obs = silver_orders(_orders(spark, root))
+    silver.write.mode("overwrite").parquet(f"{out}/orders")
+    rows = quality.expectation_report(obs, silver_order_expectations())
+    spark.createDataFrame(rows, REPORT_SCHEMA).write.mode("overwrite").parquet(f"{out}/expectations")
+    return spark.read.parquet(f"{out}/orders")
 
 
 def expectation_report_job(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +72,7 @@ def expectation_report_job(spark: SparkSession, root: str) -> DataFrame:
     silver, obs = silver_orders(_orders(spark, root))
     silver.write.mode("overwrite").parquet(out)
     rows = quality.expectation_report(obs, rules)
-    return spark.createDataFrame(rows, "rule_name string, mode string, processed bigint, failed bigint")
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def expect_fail_orders(order_feed: DataFrame, target: str, min_rows: int = 1) -> DataFrame:
