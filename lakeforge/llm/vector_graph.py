@@ -19,7 +19,9 @@ from lakeforge.llm.common import components, stored
 SHARD, DEGREE, NEAR, FAR, ALPHA = 512, 16, 48, 16, 1.2
 # Start nodes per shard, and expansions outside the range before a search ends.
 MEDOIDS, PATIENCE = 16, 32
-AUDITED = 512
+# Vectors compared with all at first and at a time, how many in small groups are
+# enough to judge by, and the most links of a vector in a small group.
+AUDITED, AUDIT_BLOCK, ENOUGH, FEW = 2048, 512, 100, 16
 
 
 def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,22 +164,40 @@ def _count_links(sample: pd.DataFrame, least: float, batches: Iterator[pa.Record
     total = np.zeros(len(ids), np.int64)
     for batch in batches:
         if batch.num_rows:
-            near = asked @ _matrix(batch["unit"].to_pylist()).T >= least
-            near &= (labels[:, None] == batch["label"].to_numpy()) & (ids[:, None] != batch["id"].to_numpy())
-            total += near @ batch["copies"].to_numpy()
+            units = _matrix(batch["unit"].to_pylist())
+            for k in range(0, len(ids), AUDIT_BLOCK):
+                own = slice(k, k + AUDIT_BLOCK)
+                near = asked[own] @ units.T >= least
+                near &= (labels[own, None] == batch["label"].to_numpy()) & (ids[own, None] != batch["id"].to_numpy())
+                total[own] += near @ batch["copies"].to_numpy()
     yield pa.record_batch([pa.array(ids), pa.array(total)], names=["id", "n"])
 
 
-def audit_recall(vectors: DataFrame, found: DataFrame, least: float) -> float:
-    """Links found over true links of at most ``AUDITED`` hashed vectors, each
-    compared with all."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "label", "unit").toPandas()
-    if sample.empty:
-        return 1.0
-    true = (vectors.select("id", "label", "unit", "copies").mapInArrow(partial(_count_links, sample, least), "id long, n long")
-            .groupBy("id").agg(F.sum("n").alias("n")))
-    row = true.join(found, "id", "left").agg(F.sum("n"), F.sum(F.least("n", F.coalesce("links", F.lit(0))))).first()
-    return row[1] / row[0] if row[0] else 1.0
+def audit_recall(vectors: DataFrame, found: DataFrame, least: float, most: int = 16 * SHARD) -> float:
+    """Mean share of its true links that a vector with links has found.
+
+    Hashed vectors are compared with all, and more of them, up to ``most``,
+    until enough have a few links.  Vectors with few links and with many are
+    judged apart, and the lower mean counts, so that dense groups don't hide
+    what small ones lose.  If too few vectors have links to judge by, and not
+    all were compared, nothing is shown and the result is 0.
+    """
+    drawn = AUDITED
+    while True:
+        sample = vectors.orderBy(F.xxhash64("id"), "id").limit(drawn).select("id", "label", "unit").toPandas()
+        if sample.empty:
+            return 1.0
+        true = (vectors.select("id", "label", "unit", "copies")
+                .mapInArrow(partial(_count_links, sample, least), "id long, n long")
+                .groupBy("id").agg(F.sum("n").alias("n")).where("n > 0"))
+        share = F.least("n", F.coalesce("links", F.lit(0))) / F.col("n")
+        groups = (true.join(found, "id", "left").groupBy((F.col("n") <= FEW).alias("few"))
+                  .agg(F.count("*").alias("linked"), F.avg(share).alias("recall")).collect())
+        whole = len(sample) < drawn
+        if whole or drawn >= most or any(g["few"] and g["linked"] >= ENOUGH for g in groups):
+            shown = whole or sum(g["linked"] for g in groups) >= ENOUGH
+            return min((g["recall"] for g in groups), default=1.0) if shown else 0.0
+        drawn = min(4 * drawn, most)
 
 
 def _search_links(vectors: DataFrame, pivots: dict, first: dict, size: int, least: float, nearest: int) -> DataFrame:
@@ -253,7 +273,7 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     while True:
         found = _search_links(vectors, pivots, first, size, least, nearest)
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
-        if nearest >= total or audit_recall(vectors, links, least) >= recall:
+        if nearest >= total or audit_recall(vectors, links, least, 16 * size) >= recall:
             break
         nearest *= 2
     roots = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))

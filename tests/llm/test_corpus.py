@@ -223,6 +223,17 @@ def test_vector_links_match_brute_force(spark):
     assert vector_graph.link_vectors(table.limit(0)).count() == 0
 
 
+def test_dense_groups_do_not_hide_lost_links(spark):
+    """A dense group found whole beside pairs of which no link was found."""
+    rng = np.random.default_rng(6)
+    dense, pairs = rng.normal(size=32) + rng.normal(size=(300, 32)) * 0.02, np.repeat(rng.normal(size=(150, 32)), 2, axis=0)
+    x = np.vstack([dense, pairs + rng.normal(size=pairs.shape) * 0.02])
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    vectors = spark.createDataFrame([(i, 0, v.tobytes(), 1) for i, v in enumerate(x)], "id long, label long, unit binary, copies long")
+    found = spark.createDataFrame([(i, 299) for i in range(300)], "id long, links long")
+    assert vector_graph.audit_recall(vectors, found, 0.93) == 0
+
+
 def test_part_encoder_gives_the_ids_of_whole_texts():
     """Line breaks, signs, accents and blanks in odd places (texts made up for the test)."""
     texts = ["a.\nb", "a\n\nb. c", "x\n.b d", "a b\n", "\n a\nb", "y \nq \nr", "a b\r\nc d\n\te f\x85\ng h\n1.,", " a\n b",
