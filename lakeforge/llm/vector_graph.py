@@ -108,9 +108,10 @@ def range_search(nodes: np.ndarray, begins: np.ndarray, neighbours: np.ndarray,
     return met >= least
 
 
-def _search(least: float, graph: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+def _search(least: float, exact: bool, graph: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
     """Per query the copies it links to, and for queries and nodes the
-    smallest id that the links found here connect them with."""
+    smallest id that the links found here connect them with.  ``exact``
+    compares every query with every node instead of following the graph."""
     if graph.empty or asked.empty:
         return pd.DataFrame({"id": [], "links": [], "root": []}).astype("int64")
     graph = graph.sort_values("id")
@@ -126,7 +127,8 @@ def _search(least: float, graph: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFr
     step = max(1, (1 << 19) // len(ids))
     found = []
     for k in range(0, len(queries), step):
-        hits = range_search(nodes, begins, neighbours, vectors[k:k + step], least)
+        asking = vectors[k:k + step]
+        hits = asking @ nodes.T >= least if exact else range_search(nodes, begins, neighbours, asking, least)
         links[k:k + step] = (hits & home & (ids != queries[k:k + step, None])) @ copies
         q, node = np.nonzero(hits)
         found.append((q + k, node))
@@ -200,19 +202,21 @@ def audit_recall(vectors: DataFrame, found: DataFrame, least: float, most: int =
         drawn = min(4 * drawn, most)
 
 
-def _search_links(vectors: DataFrame, pivots: dict, first: dict, size: int, least: float, nearest: int) -> DataFrame:
-    """Build the graph, search it with every vector, and store what it finds."""
+def _search_links(vectors: DataFrame, pivots: dict, first: dict, size: int, least: float, nearest: int,
+                  exact: bool = False) -> DataFrame:
+    """Build the graph, search it with every vector, and store what it finds.
+    An ``exact`` search needs no graph, and each vector in one shard only."""
     unit = "id long, label long, unit binary, copies long, shards array<long>"
     reach = math.cos(min(2 * math.acos(least), math.pi))
     routed = stored(vectors.mapInArrow(partial(_route, pivots, first, nearest, reach), unit), "routed")
-    member = routed.select("id", "unit", "copies", F.posexplode(F.slice("shards", 1, 2)).alias("rank", "shard"))
+    member = routed.select("id", "unit", "copies", F.posexplode(F.slice("shards", 1, 1 if exact else 2)).alias("rank", "shard"))
     parts = {r["shard"]: -(-r["n"] // (2 * size)) for r in member.groupBy("shard").agg(F.count("*").alias("n")).collect()}
     spark = vectors.sparkSession
     part = spark.createDataFrame(sorted(parts.items()), "shard long, parts long")
     member = stored(member.join(F.broadcast(part), "shard").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
                     .drop("parts"), "members")
     edges = member.select("shard", "part", "id", "unit").groupBy("shard", "part").applyInPandas(_build, "id long, to long")
-    lists = edges.groupBy("id").agg(F.collect_set("to").alias("neighbours"))
+    lists = edges.where(F.lit(not exact)).groupBy("id").agg(F.collect_set("to").alias("neighbours"))
     asked = (routed.select("id", "unit", F.explode("shards").alias("shard")).join(F.broadcast(part), "shard")
              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
     blocks = {(r["shard"], r["part"]): -(-r["n"] // (8 * size))
@@ -226,7 +230,7 @@ def _search_links(vectors: DataFrame, pivots: dict, first: dict, size: int, leas
                      "unit", "copies", (F.col("rank") == 0).alias("home"),
                      F.coalesce("neighbours", F.array().cast("array<long>")).alias("neighbours")))
     found = graph.groupBy(*unit_key).cogroup(asked.groupBy(*unit_key)).applyInPandas(
-        lambda g, a: _search(least, g, a), "id long, links long, root long")
+        lambda g, a: _search(least, exact, g, a), "id long, links long, root long")
     return stored(found, "found_links")
 
 
@@ -245,7 +249,8 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     are united over its shards.  Every vector then searches the graphs of its
     closest pivots, found cosines being exact in double precision.  Hashed
     vectors are compared with all to measure recall; below ``recall`` the
-    search is repeated over twice as many shards.
+    search is repeated over twice as many shards.  If that is not enough even
+    over all shards of a label, its vectors are compared with each other.
 
     Vectors that are null, empty, zero or hold null or non-finite parts, and
     those without a label or id, link with nothing.  Vectors of one label must
@@ -269,13 +274,13 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     for name, own in picked.union(lone).distinct().toPandas().sort_values(["label", "id"]).groupby("label"):
         pivots[name], first[name] = _matrix(own["unit"]), total
         total += len(own)
-    nearest = 3
+    nearest, widest, exact = 3, max(map(len, pivots.values()), default=0), False
     while True:
-        found = _search_links(vectors, pivots, first, size, least, nearest)
+        found = _search_links(vectors, pivots, first, size, least, nearest, exact)
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
-        if nearest >= total or audit_recall(vectors, links, least, 16 * size) >= recall:
+        if exact or audit_recall(vectors, links, least, 16 * size) >= recall:
             break
-        nearest *= 2
+        nearest, exact = 2 * nearest, nearest >= widest
     roots = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     named = (merged.join(links, "id", "left").join(roots.withColumnRenamed("component", "root"), "id", "left")
              .select("h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"),

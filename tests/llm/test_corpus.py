@@ -234,6 +234,17 @@ def test_dense_groups_do_not_hide_lost_links(spark):
     assert vector_graph.audit_recall(vectors, found, 0.93) == 0
 
 
+def test_vector_links_are_complete_if_the_graph_is_not_enough(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "_build", lambda frame: frame[["id"]].assign(to=frame["id"]))
+    rng = np.random.default_rng(8)
+    x = np.repeat(rng.normal(size=(300, 32)), 2, axis=0)
+    x += rng.normal(size=x.shape) * 0.1
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    found = {r["vec_id"]: r["n_links"] for r in vector_graph.link_vectors(table).collect()}
+    assert [found[i] for i in range(len(x))] == ((x @ x.T >= 0.93).sum(1) - 1).tolist()
+
+
 def test_part_encoder_gives_the_ids_of_whole_texts():
     """Line breaks, signs, accents and blanks in odd places (texts made up for the test)."""
     texts = ["a.\nb", "a\n\nb. c", "x\n.b d", "a b\n", "\n a\nb", "y \nq \nr", "a b\r\nc d\n\te f\x85\ng h\n1.,", " a\n b",
