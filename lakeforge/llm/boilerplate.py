@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.llm.common import stored
+
+# Smallest shingle hashes that stand for a page, and how many near copies share.
+SKETCH, SHARED = 8, 5
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
@@ -15,22 +22,73 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _marks(pages: DataFrame) -> DataFrame:
+    """Pages (``host``, ``page``, ``t``) with ``marks`` in place of the text:
+    near copies have at least one mark in common.
+
+    A page is sketched by the smallest hashes of its shingles of three words,
+    and each choice of ``SHARED`` of them is a mark.  A short page has one.
+    """
+    words = pages.withColumn("words", F.split(F.lower("t"), r"\s+"))
+    shingles = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
+    sketched = words.select("host", "page", F.slice(F.sort_array(F.array_distinct(shingles)), 1, SKETCH).alias("s"))
+    choices = F.array(*[F.xxhash64(*[F.get("s", F.lit(i)) for i in c]) for c in combinations(range(SKETCH), SHARED)])
+    return sketched.select("host", "page", F.when(F.size("s") == SKETCH, choices).otherwise(F.array(F.xxhash64("s"))).alias("marks"))
+
+
+def near_copies(pages: DataFrame) -> DataFrame:
+    """One row (``page``, ``original``) per page that has near copies on its
+    host, ``original`` being the same for all of them.
+
+    A page takes the commonest of its marks, and then the commonest that any
+    page with one of its marks took.
+    """
+    marked = stored(_marks(pages).select("host", "page", F.explode("marks").alias("mark")), "page_marks")
+    best = marked.groupBy("host", "mark").agg(F.count("*").alias("n")).where("n > 1").select(
+        F.col("host").alias("h"), F.col("mark").alias("m"), F.struct("n", "mark").alias("best"))
+    on_mark = F.col("host").eqNullSafe(F.col("h")) & (F.col("mark") == F.col("m"))
+    for _ in range(2):
+        taken = marked.join(best, on_mark).groupBy("host", "page").agg(F.max("best").alias("best"))
+        own = taken.select(F.col("host").alias("h"), F.col("page").alias("p"), "best")
+        best = (marked.join(own, F.col("host").eqNullSafe(F.col("h")) & (F.col("page") == F.col("p")))
+                .groupBy("host", "mark").agg(F.max("best").alias("best"))
+                .select(F.col("host").alias("h"), F.col("mark").alias("m"), "best"))
+    return taken.select("host", "page", F.col("best.mark").alias("original"))
+
+
+def _repeated(lines: DataFrame, totals: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """Hosts (``host``, ``repeated``) with the lines that enough of their pages have."""
+    found = lines.groupBy("host", "line").agg(F.countDistinct("page").alias("n")).where(F.col("n") >= min_pages)
+    return (found.alias("f").join(totals.alias("t"), F.col("f.host").eqNullSafe(F.col("t.host")))
+            .where(F.col("n") > F.lit(max_ratio) * F.col("total"))
+            .groupBy("f.host").agg(F.collect_set("line").alias("repeated")))
+
+
 def boilerplate_lines(pages: DataFrame, host_col: str, text_col: str, max_ratio: float,
                       min_pages: int) -> DataFrame:
     """One row (``host``, ``repeated``) per host with boilerplate, ``repeated``
     being the hashes of its lines found on more than ``max_ratio`` of its pages
-    and on ``min_pages`` at least.  Pages of equal text count once, as copies
-    of a page don't make its content boilerplate.  A host's list is at most as
-    long as its mean number of lines per page over ``max_ratio``.
+    and on ``min_pages`` at least.  Pages of equal text count once, and so do
+    near copies of a page, as copies don't make its content boilerplate.  A
+    host's list is at most as long as its mean number of lines per page over
+    ``max_ratio``.
     """
     page = pages.select(F.col(host_col).alias("host"), F.xxhash64(text_col).alias("page"), F.col(text_col).alias("t"))
     keys = F.array_distinct(F.transform(F.filter(_lines(F.col("t")), lambda x: F.trim(x) != ""), _key))
     totals = page.groupBy("host").agg(F.countDistinct("page").alias("total"))
-    found = (page.select("host", "page", F.explode(keys).alias("line"))
-             .groupBy("host", "line").agg(F.countDistinct("page").alias("n")).where(F.col("n") >= min_pages))
-    return (found.alias("f").join(totals.alias("t"), F.col("f.host").eqNullSafe(F.col("t.host")))
-            .where(F.col("n") > F.lit(max_ratio) * F.col("total"))
-            .groupBy("f.host").agg(F.collect_set("line").alias("repeated")))
+    often = stored(_repeated(page.select("host", "page", F.explode(keys).alias("line")), totals, max_ratio, min_pages),
+                   "repeated_lines").select(F.col("host").alias("h"), "repeated")
+    held = (page.join(often, F.col("host").eqNullSafe(F.col("h")))
+            .withColumn("lines", F.array_intersect(keys, "repeated")).where(F.size("lines") > 0))
+    held = stored(held.select("host", "page", "t", "lines").dropDuplicates(["host", "page"]), "pages_with_repeats")
+    copies = near_copies(held).select(F.col("host").alias("h"), F.col("page").alias("p"), "original")
+    single = stored(held.select("host", "page", "lines")
+                    .join(copies, F.col("host").eqNullSafe(F.col("h")) & (F.col("page") == F.col("p")), "left")
+                    .select("host", F.coalesce("original", "page").alias("page"), F.col("page").alias("copy"), "lines"), "single_pages")
+    fewer = single.groupBy("host").agg((F.countDistinct("copy") - F.countDistinct("page")).alias("fewer"))
+    left = (totals.alias("t").join(fewer.alias("f"), F.col("t.host").eqNullSafe(F.col("f.host")))
+            .select("t.host", (F.col("total") - F.col("fewer")).alias("total")))
+    return _repeated(single.select("host", "page", F.explode("lines").alias("line")), left, max_ratio, min_pages)
 
 
 def drop_boilerplate(pages: DataFrame, host_col: str = "source", text_col: str = "text", max_ratio: float = 0.02,

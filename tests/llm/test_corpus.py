@@ -161,6 +161,21 @@ def test_boilerplate_lines(spark, docs, empty):
     assert boilerplate.drop_boilerplate(empty).count() == 0
 
 
+def test_lines_of_near_copies_are_not_boilerplate(spark):
+    # made-up pages: a third are copies of one document, each with some words changed; all end with a footer
+    rng = np.random.default_rng(9)
+    write = lambda: [[f"w{k}" for k in rng.integers(0, 5000, 15)] for _ in range(12)]
+    base, texts = write(), []
+    for i in range(300):
+        page = [list(line) for line in base] if i % 3 == 0 else write()
+        for k in rng.integers(0, 12, 1 + i % 4):
+            page[k][rng.integers(15)] = f"new{i}"
+        texts.append("\n".join(map(" ".join, page)))
+    rows = [(i, f"{t}\nAll rights reserved", "a") for i, t in enumerate(texts)]
+    found = by_id(boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert [found[i]["text"] for i in range(300)] == texts
+
+
 def test_quality_counts(docs, empty):
     found = by_id(quality.judge_quality(docs))
     assert found[5]["n_words"] == 8 and found[5]["base_failed"] and found[0]["n_words"] == 0
