@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import components, sliced, stored
+from lakeforge.llm.common import components, hash128, sliced, stored
 
 BITS = 64
 # Shingles hashed at a time: bounds the memory that a very long text takes.
@@ -42,14 +42,17 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    """One row (``id``, ``print``) per document, read as whole texts."""
+    """One row (``id``, ``h1``, ``h2``, ``print``) per document, read as whole
+    texts; the hashes tell texts of one id apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             prints = [fingerprint(t.as_py(), shingle) for t in batch["text"]]
-            yield pa.record_batch([batch["id"], pa.array(prints, pa.int64())], names=["id", "print"])
+            yield pa.record_batch([*batch.columns[:3], pa.array(prints, pa.int64())], names=["id", "h1", "h2", "print"])
 
-    return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-            .mapInArrow(run, "id long, print long"))
+    h1, h2 = hash128(F.col(text_col))
+    return (docs.select(F.col(id_col).cast("long").alias("id"), h1.alias("h1"), h2.alias("h2"),
+                        F.col(text_col).cast("binary").alias("text"))
+            .mapInArrow(run, "id long, h1 long, h2 long, print long"))
 
 
 def block_masks(max_bits: int) -> list[int]:
@@ -113,6 +116,19 @@ def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return cells.mapInArrow(partial(_close, max_bits), "a long, b long")
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
+    """Fingerprints with ``root``, which names a group, and ``component_id``,
+    the smallest document id in it."""
+    prints = stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
+    first = prints.groupBy("print").agg(F.min("id").alias("first"))
+    groups = components(close_links(first.select("print"), max_bits)).select(
+        F.col("id").alias("print"), F.col("component").alias("root"))
+    classes = stored(first.join(groups, "print", "left")
+                     .select("print", "first", F.coalesce("root", "print").alias("root")), "print_groups")
+    least = classes.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(classes.join(least, "root").select("print", "root", "component_id"), "print")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                     max_bits: int = 3) -> DataFrame:
     """Group documents whose fingerprints differ in few bits.
@@ -126,24 +142,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kept; its component is null only if no document with an id is in it.
     Other columns are ignored; an empty table gives an empty result.
     """
-    prints = stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    first = prints.groupBy("print").agg(F.min("id").alias("first"))
-    groups = components(close_links(first.select("print"), max_bits)).select(
-        F.col("id").alias("print"), F.col("component").alias("root"))
-    classes = stored(first.join(groups, "print", "left")
-                     .select("print", "first", F.coalesce("root", "print").alias("root")), "print_groups")
-    least = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = classes.join(least, "root").select("print", "component_id")
-    return (prints.join(named, "print")
+    return (_grouped(docs, id_col, text_col, shingle, max_bits)
             .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                     "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                          max_bits: int = 3) -> DataFrame:
-    """One row per group of near duplicates: that of the smallest id.  Rows
-    without an id can't stand for a group and all stay."""
-    groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return (docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
-            .unionByName(docs.where(F.col(id_col).isNull())))
+    """One row per group of near duplicates: that of the smallest id, or one
+    without an id if no row of the group has one.  Different texts that share
+    an id are judged each for itself."""
+    row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "h1", "h2")
+    first = (_grouped(docs, id_col, text_col, shingle, max_bits).groupBy("root").agg(F.min(row).alias("r"))
+             .select(F.col("r.id").alias("_id"), F.col("r.h1").alias("_first1"), F.col("r.h2").alias("_first2")))
+    h1, h2 = hash128(F.col(text_col))
+    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (F.col("_h1") == F.col("_first1")) & (F.col("_h2") == F.col("_first2"))
+    return (docs.withColumns({"_h1": h1, "_h2": h2}).join(first, same, "left_semi")
+            .dropDuplicates([id_col, "_h1", "_h2"]).drop("_h1", "_h2"))

@@ -72,6 +72,13 @@ def test_simhash_groups(docs, empty):
     assert sorted(r["doc_id"] for r in simhash.drop_near_duplicates(docs).collect()) == sorted(set(near.values()))
 
 
+def test_texts_that_share_an_id_are_all_kept(spark):
+    rows = [(1, "a stone wall by the old river"), (1, "seven ships sail north at dawn"), (1, "a stone wall by the old river"),
+            (2, "seven ships sail north at dawn"), (None, "nobody named this one yet"), (None, "nobody named this one yet")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({rows[0], rows[1], rows[4]}, key=str)
+
+
 def test_close_links_cover_large_groups(spark):
     rng = np.random.default_rng(5)
     centre = int(rng.integers(1 << 62))
