@@ -3,7 +3,9 @@
 A folder holds, for each part ``k``, ``ids-k.bin`` (unsigned integers),
 ``docs-k.bin`` (document ids, 64-bit) and ``offsets-k.bin`` (64-bit; where
 each document starts in the whole corpus, and where the last one ends), all
-little-endian.  ``parts.json`` lists the parts and the type of the ids.
+little-endian.  ``parts.json`` lists the parts, the type of the ids, and how
+many documents at the start of each part have no id; ``docs-k.bin`` holds the
+lowest 64-bit number for these.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from lakeforge.llm.tokens import IDS, text_encoder
 from lakeforge.session import local_path, read_text_file, write_text_file
 
 OFFSETS = np.dtype("<i8")
+NO_ID = -(1 << 63)
 
 
 def _open(path: str) -> tuple[pafs.FileSystem, str]:
@@ -59,10 +62,13 @@ def _write_ids(folder: str, path: str, end_id: int, dtype: str, batches: Iterato
     part, attempt = task.partitionId(), task.taskAttemptId()
     docs: list[np.ndarray] = []
     sizes: list[int] = []
+    unnamed = 0
 
     def write(out) -> None:
+        nonlocal unnamed
         for batch in sliced(batches):
-            docs.append(batch["id"].to_numpy(zero_copy_only=False).astype(OFFSETS))
+            unnamed += batch["id"].null_count
+            docs.append(batch["id"].fill_null(NO_ID).to_numpy(zero_copy_only=False).astype(OFFSETS))
             for text in batch["text"]:
                 ids = np.append(np.frombuffer(encoder.encode(text.as_py()), IDS), end_id).astype(dtype)
                 sizes.append(len(ids))
@@ -74,7 +80,7 @@ def _write_ids(folder: str, path: str, end_id: int, dtype: str, batches: Iterato
         _publish(folder, f"docs-{part}.bin", attempt, lambda out: out.write(own.tobytes()))
         ends = np.concatenate([[0], np.cumsum(sizes)]).astype(OFFSETS)
         _publish(folder, f"ends-{part}.bin", attempt, lambda out: out.write(ends.tobytes()))
-        yield pa.record_batch([[part], [int(own[0])], [int(ends[-1])]], names=["part", "first", "tokens"])
+        yield pa.record_batch([[part], [unnamed], [int(ends[-1])]], names=["part", "unnamed", "tokens"])
 
 
 def _write_offsets(folder: str, bases: dict[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,24 +100,24 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, id_col:
     ``dtype`` must hold every id.  Tasks write one part each; the offset at
     which a part begins is the sum of the tokens of the parts before it.
     Null and empty texts are the end id alone.  Repeated rows are written as
-    often as they come, in order of their text; rows without an id, which the
-    files cannot name, raise an error.  Further columns are ignored; an empty
-    table gives an empty list of parts.
+    often as they come, in order of their text's checksum; rows without an id
+    come first.  Further columns are ignored; an empty table gives an empty
+    list of parts.
     """
     spark = docs.sparkSession
-    name = F.coalesce(F.col(id_col).cast("long"), F.raise_error(F.lit("a document has no id")).cast("long"))
-    rows = docs.select(name.alias("id"), F.col(text_col).alias("text"))
-    ordered = rows.repartitionByRange("id").sortWithinPartitions("id", F.crc32("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    ordered = rows.repartitionByRange("id", F.crc32("text")).sortWithinPartitions("id", F.crc32("text"))
     parts = sorted(ordered.mapInArrow(partial(_write_ids, folder, tokenizer_path, end_id, dtype),
-                                      "part long, first long, tokens long").collect(), key=lambda r: r["first"])
+                                      "part long, unnamed long, tokens long").collect(), key=lambda r: r["part"])
     bases = dict(zip([r["part"] for r in parts], np.cumsum([0] + [r["tokens"] for r in parts]).tolist()))
     if parts:
         frame = spark.createDataFrame([(p,) for p in bases], "part long").repartition(len(bases), "part")
         frame.mapInArrow(partial(_write_offsets, folder, bases), "part long").write.format("noop").mode("overwrite").save()
-    write_text_file(spark, f"{folder}/parts.json", json.dumps({"dtype": dtype, "parts": list(bases)}))
+    write_text_file(spark, f"{folder}/parts.json", json.dumps(
+        {"dtype": dtype, "parts": list(bases), "unnamed": [r["unnamed"] for r in parts]}))
 
 
-def _read(folder: str, dtype: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(folder: str, dtype: str, unnamed: dict[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in batch["part"].to_pylist():
             ids, docs = map_file(folder, f"ids-{part}.bin", np.dtype(dtype)), map_file(folder, f"docs-{part}.bin", OFFSETS)
@@ -120,7 +126,7 @@ def _read(folder: str, dtype: str, batches: Iterator[pa.RecordBatch]) -> Iterato
             for k in range(0, len(docs), step):
                 own = offsets[k:k + step + 1]
                 texts = [ids[a:b].astype(IDS).tobytes() for a, b in zip(own - offsets[0], own[1:] - offsets[0])]
-                yield pa.record_batch([pa.array(docs[k:k + step]), pa.array(own[:-1]), pa.array(texts, pa.binary())],
+                yield pa.record_batch([pa.array(docs[k:k + step], mask=np.arange(k, k + len(texts)) < unnamed.get(part, 0)), pa.array(own[:-1]), pa.array(texts, pa.binary())],
                                       names=["doc_id", "start", "ids"])
 
 
@@ -130,4 +136,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     listed = json.loads(read_text_file(spark, f"{folder}/parts.json"))
     frame = spark.createDataFrame([(p,) for p in listed["parts"]], "part long")
     return frame.repartition(max(1, len(listed["parts"])), "part").mapInArrow(
-        partial(_read, folder, listed["dtype"]), "doc_id long, start long, ids binary")
+        partial(_read, folder, listed["dtype"], dict(zip(listed["parts"], listed.get("unnamed", [])))), "doc_id long, start long, ids binary")

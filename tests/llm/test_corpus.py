@@ -124,6 +124,15 @@ def test_token_files_round_trip(spark, docs, empty):
     assert token_files.read_token_files(spark, none).count() == 0
 
 
+def test_token_files_hold_documents_without_id(spark):
+    rows = [(None, "one"), (3, "two"), (None, "three words here"), (-(1 << 63), "four")]
+    folder = new_work_path(spark, "tokens")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), folder, VOCABULARY)
+    found = sorted(token_files.read_token_files(spark, folder).collect(), key=lambda r: r["start"])
+    assert [r["doc_id"] for r in found] == [None, None, -(1 << 63), 3]
+    assert all(len(r["ids"]) > 4 for r in found)
+
+
 def test_packing_places_every_token_once(docs, empty):
     rows = packing.pack_documents(docs, VOCABULARY, length=64).collect()
     filled = Counter()
