@@ -31,7 +31,9 @@ def _marks(pages: DataFrame) -> DataFrame:
     """
     words = pages.withColumn("words", F.split(F.lower("t"), r"\s+"))
     shingles = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
-    sketched = words.select("host", "page", F.slice(F.sort_array(F.array_distinct(shingles)), 1, SKETCH).alias("s"))
+    sketch = F.slice(F.sort_array(F.array_distinct(shingles)), 1, SKETCH)
+    # Stored, as the filter that Spark infers from an explode would repeat this work for every mark.
+    sketched = stored(words.select("host", "page", sketch.alias("s")), "page_sketches")
     choices = F.array(*[F.xxhash64(*[F.get("s", F.lit(i)) for i in c]) for c in combinations(range(SKETCH), SHARED)])
     return sketched.select("host", "page", F.when(F.size("s") == SKETCH, choices).otherwise(F.array(F.xxhash64("s"))).alias("marks"))
 
