@@ -19,12 +19,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sliced(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``, so that what Python makes
-    of a batch stays small; memory that Arrow no longer uses is given back."""
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 1000, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, and of at most ``size``
+    bytes unless one row is larger, so that what Python makes of a batch stays
+    small; memory that Arrow no longer uses is given back."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+            parts = [batch.slice(start, rows)]
+            while parts:
+                part = parts.pop()
+                if part.num_rows > 1 and part.nbytes > size:
+                    half = part.num_rows // 2
+                    parts += [part.slice(half), part.slice(0, half)]
+                else:
+                    yield part
         pa.default_memory_pool().release_unused()
 
 

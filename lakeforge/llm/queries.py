@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import boilerplate, byte_pairs, hidden_markov, packing, quality, sharding, simhash, token_files, toxicity, vector_graph
+from lakeforge.llm import (boilerplate, byte_pairs, fill_in_middle, hidden_markov, packing, quality, sharding, simhash,
+                           token_files, toxicity, vector_graph, whitening)
 from lakeforge.session import new_work_path, read_table
 
 
@@ -91,3 +92,19 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     dealt = sharding.balance_shards(read_table(spark, sf_dir, "documents"))
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four strongest whitened components of every embedding."""
+    whitened = whitening.whiten(read_table(spark, sf_dir, "embeddings"), components=4)
+    return whitened.select("vec_id", "component", "n", F.expr("try_cast(deviation as long)").alias("deviation"),
+                           "whitened", "explained", "identity_error")
+
+
+def fill_in_middle_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cuts and checksums of every document's fill-in-middle text, and of the
+    text restored from it."""
+    changed = fill_in_middle.fill_in_middle(read_table(spark, sf_dir, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return changed.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                          F.sha2(restored, 256).alias("restored_sha256"))
