@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.llm.common import stored
 
-# Smallest shingle hashes that stand for a page, and how many near copies share.
-SKETCH, SHARED = 8, 5
+# Smallest shingle hashes that stand for what a page has of its own.
+SKETCH = 8
+# Line hashes of all hosts, 8 bytes each, that may be sent to every task, and
+# the keys over which a host's pages are spread if there are more.
+MOST_SENT, SPREAD = 2_000_000, 64
+
+
+def _host(host: Column) -> Column:
+    """A number that stands for a host; null is a host too."""
+    return F.xxhash64(host, host.isNull())
 
 
 def _lines(text: Column) -> Column:
@@ -22,48 +28,42 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _marks(pages: DataFrame) -> DataFrame:
-    """Pages (``host``, ``page``, ``t``) with ``marks`` in place of the text:
-    near copies have at least one mark in common.
+def _shingles(line: Column) -> Column:
+    """Hashes of all runs of three words, or of the whole line if it is shorter."""
+    words = F.split(F.lower(F.trim(line)), r"\s+")
+    starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(1)))
+    return F.transform(starts, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
 
-    A page is sketched by the smallest hashes of its shingles of three words,
-    and each choice of ``SHARED`` of them is a mark.  A short page has one.
-    """
-    words = pages.withColumn("words", F.split(F.lower("t"), r"\s+"))
-    shingles = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
-    sketch = F.slice(F.sort_array(F.array_distinct(shingles)), 1, SKETCH)
-    # Stored, as the filter that Spark infers from an explode would repeat this work for every mark.
-    sketched = stored(words.select("host", "page", sketch.alias("s")), "page_sketches")
-    choices = F.array(*[F.xxhash64(*[F.get("s", F.lit(i)) for i in c]) for c in combinations(range(SKETCH), SHARED)])
-    return sketched.select("host", "page", F.when(F.size("s") == SKETCH, choices).otherwise(F.array(F.xxhash64("s"))).alias("marks"))
+
+def _with_repeated(pages: DataFrame, repeated: DataFrame, how: str) -> DataFrame:
+    """``pages`` (``host``, ``t``) with the ``repeated`` lines of their host,
+    without gathering a host's pages in one place."""
+    if repeated.agg(F.coalesce(F.sum(F.size("repeated")), F.lit(0))).first()[0] <= MOST_SENT:
+        return pages.join(F.broadcast(repeated), "host", how)
+    spread = repeated.select("host", "repeated", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"))
+    part = F.pmod(F.xxhash64("t"), F.lit(SPREAD)).cast("int")
+    return pages.withColumn("_part", part).join(spread, ["host", "_part"], how).drop("_part")
 
 
-def near_copies(pages: DataFrame) -> DataFrame:
-    """One row (``page``, ``original``) per page that has near copies on its
-    host, ``original`` being the same for all of them.
+def _weights(held: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row (``page``, ``weight``) per page that has repeated lines: near
+    copies of one page weigh as much as one together.
 
-    A page takes the commonest of its marks, and then the commonest that any
-    page with one of its marks took.
+    What tells a page from others is the text outside its repeated lines.  In
+    a near copy, most of that occurs in its sister pages too, either in other
+    edited lines or in the repeated line that was edited.  So a page counts as
+    one of ``n`` copies if half of its sketch is found on ``n`` pages.  Pages
+    without any text of their own count as one.
     """
-    marked = stored(_marks(pages).select("host", "page", F.explode("marks").alias("mark")), "page_marks")
-    best = marked.groupBy("host", "mark").agg(F.count("*").alias("n")).where("n > 1").select(
-        F.col("host").alias("h"), F.col("mark").alias("m"), F.struct("n", "mark").alias("best"))
-    on_mark = F.col("host").eqNullSafe(F.col("h")) & (F.col("mark") == F.col("m"))
-    for _ in range(2):
-        taken = marked.join(best, on_mark).groupBy("host", "page").agg(F.max("best").alias("best"))
-        own = taken.select(F.col("host").alias("h"), F.col("page").alias("p"), "best")
-        best = (marked.join(own, F.col("host").eqNullSafe(F.col("h")) & (F.col("page") == F.col("p")))
-                .groupBy("host", "mark").agg(F.max("best").alias("best"))
-                .select(F.col("host").alias("h"), F.col("mark").alias("m"), "best"))
-    return taken.select("host", "page", F.col("best.mark").alias("original"))
-
-
-def _repeated(lines: DataFrame, totals: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Hosts (``host``, ``repeated``) with the lines that enough of their pages have."""
-    found = lines.groupBy("host", "line").agg(F.countDistinct("page").alias("n")).where(F.col("n") >= min_pages)
-    return (found.alias("f").join(totals.alias("t"), F.col("f.host").eqNullSafe(F.col("t.host")))
-            .where(F.col("n") > F.lit(max_ratio) * F.col("total"))
-            .groupBy("f.host").agg(F.collect_set("line").alias("repeated")))
+    line_texts = held.select("host", F.explode("lines").alias("line")).distinct()
+    in_repeated = (line_texts.select("host", _key(F.col("line")).alias("key"), F.explode(_shingles(F.col("line"))).alias("mark"))
+                   .join(counts, ["host", "key"]).select("host", "mark", "n"))
+    marks = held.select("host", "page", F.explode("sketch").alias("mark"))
+    seen = (marks.groupBy("host", "mark").agg(F.count("*").alias("n")).union(in_repeated)
+            .groupBy("host", "mark").agg(F.max("n").alias("n")).where("n > 1"))
+    found = (marks.join(seen, ["host", "mark"], "left").groupBy("page")
+             .agg(F.sort_array(F.collect_list(F.coalesce("n", F.lit(1))), False).alias("n")))
+    return found.select("page", (1 / F.get("n", F.ceil(F.size("n") / 2).cast("int") - 1)).alias("weight"))
 
 
 def boilerplate_lines(pages: DataFrame, host_col: str, text_col: str, max_ratio: float,
@@ -75,22 +75,27 @@ def boilerplate_lines(pages: DataFrame, host_col: str, text_col: str, max_ratio:
     host's list is at most as long as its mean number of lines per page over
     ``max_ratio``.
     """
-    page = pages.select(F.col(host_col).alias("host"), F.xxhash64(text_col).alias("page"), F.col(text_col).alias("t"))
-    keys = F.array_distinct(F.transform(F.filter(_lines(F.col("t")), lambda x: F.trim(x) != ""), _key))
+    host = _host(F.col(host_col))
+    page = pages.select(host.alias("host"), F.xxhash64(host, text_col).alias("page"), F.col(text_col).alias("t"))
+    lines = F.filter(_lines(F.col("t")), lambda x: F.trim(x) != "")
     totals = page.groupBy("host").agg(F.countDistinct("page").alias("total"))
-    often = stored(_repeated(page.select("host", "page", F.explode(keys).alias("line")), totals, max_ratio, min_pages),
-                   "repeated_lines").select(F.col("host").alias("h"), "repeated")
-    held = (page.join(often, F.col("host").eqNullSafe(F.col("h")))
-            .withColumn("lines", F.array_intersect(keys, "repeated")).where(F.size("lines") > 0))
-    held = stored(held.select("host", "page", "t", "lines").dropDuplicates(["host", "page"]), "pages_with_repeats")
-    copies = near_copies(held).select(F.col("host").alias("h"), F.col("page").alias("p"), "original")
-    single = stored(held.select("host", "page", "lines")
-                    .join(copies, F.col("host").eqNullSafe(F.col("h")) & (F.col("page") == F.col("p")), "left")
-                    .select("host", F.coalesce("original", "page").alias("page"), F.col("page").alias("copy"), "lines"), "single_pages")
-    fewer = single.groupBy("host").agg((F.countDistinct("copy") - F.countDistinct("page")).alias("fewer"))
-    left = (totals.alias("t").join(fewer.alias("f"), F.col("t.host").eqNullSafe(F.col("f.host")))
-            .select("t.host", (F.col("total") - F.col("fewer")).alias("total")))
-    return _repeated(single.select("host", "page", F.explode("lines").alias("line")), left, max_ratio, min_pages)
+    counts = (page.select("host", "page", F.explode(F.array_distinct(F.transform(lines, _key))).alias("key"))
+              .groupBy("host", "key").agg(F.countDistinct("page").alias("n")).where(F.col("n") >= min_pages)
+              .join(totals, "host").where(F.col("n") > F.lit(max_ratio) * F.col("total")))
+    counts = stored(counts, "repeated_lines")
+    often = counts.groupBy("host").agg(F.collect_list("key").alias("repeated"))
+    hits = F.array_intersect(F.transform(lines, _key), F.col("repeated"))
+    own = F.filter(lines, lambda x: ~F.array_contains("hits", _key(x)))
+    sketch = F.slice(F.sort_array(F.array_distinct(F.flatten(F.transform(own, _shingles)))), 1, SKETCH)
+    held = stored(_with_repeated(page, often, "inner").withColumn("hits", hits).where(F.size("hits") > 0)
+                  .select("host", "page", F.array_distinct(F.transform(F.filter(lines, lambda x: F.array_contains("hits", _key(x))), lambda x: F.trim(x))).alias("lines"),
+                          F.when(F.size(own) > 0, sketch).otherwise(F.array(F.lit(0).cast("long"))).alias("sketch")), "pages_with_repeats")
+    held = held.dropDuplicates(["page"])
+    weighed = stored(held.join(_weights(held, counts), "page").select("host", "weight", F.transform("lines", _key).alias("keys")), "page_weights")
+    fewer = weighed.groupBy("host").agg(F.sum(1 - F.col("weight")).alias("fewer"))
+    enough = (F.col("n") >= min_pages) & (F.col("n") > F.lit(max_ratio) * (F.col("total") - F.col("fewer")))
+    return (weighed.select("host", "weight", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.sum("weight").alias("n"))
+            .join(totals, "host").join(fewer, "host").where(enough).groupBy("host").agg(F.collect_list("key").alias("repeated")))
 
 
 def drop_boilerplate(pages: DataFrame, host_col: str = "source", text_col: str = "text", max_ratio: float = 0.02,
@@ -107,14 +112,15 @@ def drop_boilerplate(pages: DataFrame, host_col: str = "source", text_col: str =
     as they came in, except that a ``dropped_lines`` column is replaced; an
     empty table gives an empty result.
     """
-    repeated = boilerplate_lines(pages, host_col, text_col, max_ratio, min_pages).select(
-        F.col("host").alias("_host"), F.col("repeated").alias("_repeated"))
-    kept = F.filter(_lines(F.col(text_col)), lambda x: ~F.array_contains("_repeated", _key(x)))
-    names = [c for c in pages.columns if c != "dropped_lines"]
-    cleaned = F.when(F.col("_repeated").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    dropped = F.when(F.col("_repeated").isNull() | F.col(text_col).isNull(), 0).otherwise(
-        F.size(_lines(F.col(text_col))) - F.size(kept))
-    return (pages.select(*[F.col(f"`{c}`") for c in names])
-            .join(repeated, F.col(host_col).eqNullSafe(F.col("_host")), "left")
-            .select(*[cleaned.alias(c) if c == text_col else F.col(f"`{c}`") for c in names],
-                    dropped.cast("int").alias("dropped_lines")))
+    repeated = stored(boilerplate_lines(pages, host_col, text_col, max_ratio, min_pages), "boilerplate")
+    rows = pages.select(F.struct("*").alias("row"), _host(F.col(host_col)).alias("host"), F.col(text_col).alias("t"))
+    lines = _lines(F.col("t"))
+    kept = F.filter(lines, lambda x: ~F.array_contains("hits", _key(x)))
+    hits = F.array_intersect(F.transform(lines, _key), F.col("repeated"))
+    cleaned = _with_repeated(rows, repeated, "left").withColumn("hits", hits)
+    any_hit = F.coalesce(F.size("hits") > 0, F.lit(False))
+    text = F.when(any_hit, F.array_join(kept, "\n")).otherwise(F.col("t"))
+    dropped = F.when(any_hit, F.size(lines) - F.size(kept)).otherwise(0)
+    cleaned = cleaned.select("row", text.alias("t"), dropped.cast("int").alias("dropped_lines"))
+    return cleaned.select(*[(F.col("t") if c == text_col else F.col("row")[c]).alias(c) for c in pages.columns if c != "dropped_lines"],
+                          "dropped_lines")
