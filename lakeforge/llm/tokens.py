@@ -17,7 +17,9 @@ BLANK = re.compile(r"(?= \S)")
 ODD_BLANK = re.compile(r" \s")
 # Signs that never join the letters before them in one piece.
 SIGNS = ".,;:!?%$*&|#"
-LATIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+"
+# A Latin word with its signs, and the one after a line break if no blank parts them.
+WORDS = re.compile(f"({LETTERS})([{SIGNS}]*)(?:\n({LETTERS})([{SIGNS}]*))?")
 # How byte-level vocabularies write the blank and other bytes without a sign.
 BLANK_SIGN = "\u0120"
 BYTE_SIGNS = {byte: 0x100 + 33 + k for k, byte in enumerate([*range(0x7f, 0xa1), 0xad])}
@@ -26,36 +28,51 @@ BYTE_SIGNS = {byte: 0x100 + 33 + k for k, byte in enumerate([*range(0x7f, 0xa1),
 class PartCache(dict):
     """Encodes texts part by part, a part beginning at a blank.
 
-    Texts repeat words, so the ids of each part met are kept without its
-    blank, as little-endian unsigned 32-bit integers, up to ``keep`` parts.
-    Signs at the end of a word are encoded apart from it.
+    Texts repeat words, so the ids of parts are kept without their blank, as
+    little-endian unsigned 32-bit integers.  Once more than ``keep`` are held,
+    only those met again go on; very long parts are never kept.  Signs at the
+    end of a word are encoded apart from it.
     """
 
+    longest = 100
+
     def __init__(self, keep: int):
         super().__init__()
-        self.keep, self.signs = keep, {}
+        self.keep, self.older, self.signs = keep, {}, {}
 
     def direct(self, part: str) -> bytes:
         """The ids of a part that begins where a new piece does."""
         raise NotImplementedError
 
-    def __missing__(self, part: str) -> bytes:
+    def sign(self, part: str) -> bytes:
+        """The ids of signs or a line break that are a piece of their own."""
+        ids = self.signs.get(part)
+        if ids is None:
+            ids = self.direct(part)
+            if len(part) < self.longest and len(self.signs) < self.keep:
+                self.signs[part] = ids
+        return ids
+
+    def fresh(self, part: str) -> bytes:
+        """The ids of a part that isn't kept."""
         word = part.rstrip(SIGNS)
         if word != part and word[-1:].isalpha():
-            signs = part[len(word):]
-            if signs not in self.signs:
-                self.signs[signs] = self.direct(signs)
-            ids = self[word] + self.signs[signs]
-        else:
-            ids = self.direct(" " + part)
-        self[part] = ids
+            return self[word] + self.sign(part[len(word):])
+        return self.direct(" " + part)
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.older.get(part)
+        if ids is None:
+            ids = self.fresh(part)
+        if len(part) < self.longest:
+            self[part] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; null is empty."""
         if len(self) > self.keep:
+            self.older = dict(self)
             self.clear()
-            self.signs.clear()
         text = text or ""
         first, *rest = [x[i > 0:] for i, x in enumerate(BLANK.split(text))] if ODD_BLANK.search(text) else text.split(" ")
         return (self.direct(first) if first else b"") + b"".join(map(self.__getitem__, rest))
@@ -64,42 +81,42 @@ class PartCache(dict):
 class TextEncoder(PartCache):
     """Encodes with a byte-level vocabulary file of the tokenizers library."""
 
-    def __init__(self, path: str, keep: int = 250_000):
+    def __init__(self, path: str, keep: int = 300_000):
         super().__init__(keep)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
+        self.tokenize = self.tokenizer.model.tokenize
 
     def direct(self, part: str) -> bytes:
-        """Latin letters, after a blank or not, are always one piece, which
-        the vocabulary's model takes as it is."""
-        blank = part[:1] == " "
-        word = part[blank:]
-        if LATIN.fullmatch(word):
-            piece = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
-            return array("I", [t.id for t in self.model.tokenize(BLANK_SIGN * blank + piece)]).tobytes()
         return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, IDS).tobytes()
 
-    def __missing__(self, part: str) -> bytes:
-        """A line break between two signs is a piece of its own, so words on
-        both sides are kept apart; no part begins with a break, which leaves
-        that form to words that follow one."""
-        head, _, tail = part.rpartition("\n")
-        if head and tail and not head[-1].isspace() and not tail[0].isspace():
-            ids = self[head] + self["\n" + tail]
-        elif not head and tail and tail != part and not tail[0].isspace():
-            word = tail.rstrip(SIGNS)
-            if not word[-1:].isalpha():
-                word = tail
-            signs = tail[len(word):]
-            for piece in ("\n", signs):
-                if piece not in self.signs:
-                    self.signs[piece] = self.direct(piece)
-            ids = self.signs["\n"] + self.direct(word) + self.signs[signs]
-        else:
-            return super().__missing__(part)
-        self[part] = ids
+    def word(self, blank: str, word: str) -> bytes:
+        """Latin letters, after a blank or not, are always one piece, which
+        the vocabulary's model takes as it is."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_SIGNS)
+        return array("I", [t.id for t in self.tokenize(blank + word)]).tobytes()
+
+    def fresh(self, part: str) -> bytes:
+        """A line break between letters or signs is a piece of its own, so
+        words on both sides are encoded apart."""
+        found = WORDS.fullmatch(part)
+        if not found:
+            head, _, tail = part.rpartition("\n")
+            if head and tail and not head[-1].isspace() and not tail[0].isspace():
+                return self[head] + self.sign("\n") + self.direct(tail)
+            return super().fresh(part)
+        word, signs, after, more = found.groups()
+        if not signs and not after:
+            return self.word(BLANK_SIGN, word)
+        ids = self[word]
+        if signs:
+            ids += self.sign(signs)
+        if after:
+            ids += self.sign("\n") + self.word("", after)
+            if more:
+                ids += self.sign(more)
         return ids
 
 
