@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC instants, ANSI arithmetic (bad casts go
 # through ``try_*`` functions), and adaptive execution for runtime re-planning
-# of joins, skewed partitions and shuffle partition counts.
+# of joins, skewed partitions and shuffle partition counts.  Arrow batches are
+# bounded by bytes, as texts may be long.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -22,6 +23,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
