@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +30,21 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _shingles(line: Column) -> Column:
     """Hashes of all runs of three words, or of the whole line if it is shorter."""
-    words = F.split(F.lower(F.trim(line)), r"\s+")
-    starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(1)))
-    return F.transform(starts, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+    return _once(F.split(F.lower(F.trim(line)), r"\s+"), lambda words: F.transform(
+        F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))),
+        lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))))
+
+
+def _hits(lines: Column) -> Column:
+    """The keys of those lines that are among the host's ``repeated`` ones."""
+    return F.array_intersect(F.transform(lines, _key), F.coalesce("repeated", F.array().cast("array<long>")))
 
 
 def _with_repeated(pages: DataFrame, repeated: DataFrame, how: str) -> DataFrame:
@@ -58,7 +70,7 @@ def _weights(held: DataFrame, counts: DataFrame) -> DataFrame:
     line_texts = held.select("host", F.explode("lines").alias("line")).distinct()
     in_repeated = (line_texts.select("host", _key(F.col("line")).alias("key"), F.explode(_shingles(F.col("line"))).alias("mark"))
                    .join(counts, ["host", "key"]).select("host", "mark", "n"))
-    marks = held.select("host", "page", F.explode("sketch").alias("mark"))
+    marks = held.select("host", "page", F.explode_outer("sketch").alias("mark")).fillna(0, "mark")
     seen = (marks.groupBy("host", "mark").agg(F.count("*").alias("n")).union(in_repeated)
             .groupBy("host", "mark").agg(F.max("n").alias("n")).where("n > 1"))
     found = (marks.join(seen, ["host", "mark"], "left").groupBy("page")
@@ -84,13 +96,16 @@ def boilerplate_lines(pages: DataFrame, host_col: str, text_col: str, max_ratio:
               .join(totals, "host").where(F.col("n") > F.lit(max_ratio) * F.col("total")))
     counts = stored(counts, "repeated_lines")
     often = counts.groupBy("host").agg(F.collect_list("key").alias("repeated"))
-    hits = F.array_intersect(F.transform(lines, _key), F.col("repeated"))
-    own = F.filter(lines, lambda x: ~F.array_contains("hits", _key(x)))
-    sketch = F.slice(F.sort_array(F.array_distinct(F.flatten(F.transform(own, _shingles)))), 1, SKETCH)
-    held = stored(_with_repeated(page, often, "inner").withColumn("hits", hits).where(F.size("hits") > 0)
-                  .select("host", "page", F.array_distinct(F.transform(F.filter(lines, lambda x: F.array_contains("hits", _key(x))), lambda x: F.trim(x))).alias("lines"),
-                          F.when(F.size(own) > 0, sketch).otherwise(F.array(F.lit(0).cast("long"))).alias("sketch")), "pages_with_repeats")
-    held = held.dropDuplicates(["page"])
+
+    def parts(hits: Column) -> Column:
+        own = F.filter(lines, lambda x: ~F.array_contains(hits, _key(x)))
+        held = F.filter(lines, lambda x: F.array_contains(hits, _key(x)))
+        return F.when(F.size(hits) > 0, F.struct(
+            F.array_distinct(F.transform(held, lambda x: F.trim(x))).alias("lines"),
+            F.slice(F.sort_array(F.array_distinct(F.flatten(F.transform(own, _shingles)))), 1, SKETCH).alias("sketch")))
+
+    held = stored(_with_repeated(page, often, "inner").select("host", "page", _once(_hits(lines), parts).alias("parts")), "pages_with_repeats")
+    held = held.where("parts is not null").select("host", "page", "parts.lines", "parts.sketch").dropDuplicates(["page"])
     weighed = stored(held.join(_weights(held, counts), "page").select("host", "weight", F.transform("lines", _key).alias("keys")), "page_weights")
     fewer = weighed.groupBy("host").agg(F.sum(1 - F.col("weight")).alias("fewer"))
     enough = (F.col("n") >= min_pages) & (F.col("n") > F.lit(max_ratio) * (F.col("total") - F.col("fewer")))
@@ -115,12 +130,13 @@ def drop_boilerplate(pages: DataFrame, host_col: str = "source", text_col: str =
     repeated = stored(boilerplate_lines(pages, host_col, text_col, max_ratio, min_pages), "boilerplate")
     rows = pages.select(F.struct("*").alias("row"), _host(F.col(host_col)).alias("host"), F.col(text_col).alias("t"))
     lines = _lines(F.col("t"))
-    kept = F.filter(lines, lambda x: ~F.array_contains("hits", _key(x)))
-    hits = F.array_intersect(F.transform(lines, _key), F.col("repeated"))
-    cleaned = _with_repeated(rows, repeated, "left").withColumn("hits", hits)
-    any_hit = F.coalesce(F.size("hits") > 0, F.lit(False))
-    text = F.when(any_hit, F.array_join(kept, "\n")).otherwise(F.col("t"))
-    dropped = F.when(any_hit, F.size(lines) - F.size(kept)).otherwise(0)
-    cleaned = cleaned.select("row", text.alias("t"), dropped.cast("int").alias("dropped_lines"))
+
+    def clean(hits: Column) -> Column:
+        kept = F.filter(lines, lambda x: ~F.array_contains(hits, _key(x)))
+        return F.when(F.size(hits) > 0, _once(kept, lambda k: F.struct(
+            F.array_join(k, "\n").alias("t"), (F.size(lines) - F.size(k)).alias("dropped"))))
+
+    cleaned = _with_repeated(rows, repeated, "left").select("row", "t", _once(_hits(lines), clean).alias("clean"))
+    cleaned = cleaned.select("row", F.coalesce("clean.t", "t").alias("t"), F.coalesce("clean.dropped", F.lit(0)).alias("dropped_lines"))
     return cleaned.select(*[(F.col("t") if c == text_col else F.col("row")[c]).alias(c) for c in pages.columns if c != "dropped_lines"],
                           "dropped_lines")
