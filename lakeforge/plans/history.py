@@ -12,7 +12,7 @@ from lakeforge.functions.dates import strict_date
 from lakeforge.operators.relational import latest_per_key, lookup_join
 from lakeforge.operators.scd import daily_as_of, point_in_time_join, scd2_history
 from lakeforge.plans.customers import tag_customers
-from lakeforge.plans.retail import MONEY, current_orders, sold_lines, line_value
+from lakeforge.plans.retail import current_orders, order_revenue
 from lakeforge.session import new_work_path, path_exists, read_table
 
 TRACKED = ("email", "phone_number")
@@ -64,7 +64,7 @@ def customer_scd2_history_job(spark: SparkSession, root: str) -> DataFrame:
 
 def point_in_time_customer_job(spark: SparkSession, root: str) -> DataFrame:
     """Each order with the customer surrogate key valid on its order day."""
-    orders = current_orders(read_table(spark, root, "order_feed")).select(
+    orders = current_orders(read_table(spark, root, "order_feed"), "customer_id", "order_date").select(
         "order_id", "customer_id", F.to_date("order_ts").alias("order_day"))
     dim = customer_scd2(clean_customer_rows(read_table(spark, root, "customer_feed")))
     return point_in_time_join(orders, dim, "customer_id", "order_day", ["customer_sk"])
@@ -127,8 +127,8 @@ def convert_order_currency(order_feed, order_lines, rates: DataFrame, targets=DE
     so the as-of lookup is an equi-join on (currency, day) instead of a
     range join against every rate.
     """
-    orders = current_orders(order_feed).select("order_id", F.to_date("order_ts").alias("order_day"))
-    totals = sold_lines(order_lines).groupBy("order_id").agg(F.sum(line_value()).cast(MONEY).alias("total_inr"))
+    orders = current_orders(order_feed, "order_date").select("order_id", F.to_date("order_ts").alias("order_day"))
+    totals = order_revenue(order_lines).select("order_id", F.col("revenue").alias("total_inr"))
     per_order = orders.join(totals, "order_id")
     wanted = rates.filter(F.col("target_currency").isin(*targets))
     daily = daily_as_of(wanted, "target_currency", "rate_date", ["exchange_rate"])
@@ -160,7 +160,7 @@ def revenue_at_latest_rates(order_feed, order_lines, rates: DataFrame, currencie
     row with nulls."""
     spark = order_feed.sparkSession
     placed = order_feed.select("order_id").distinct()
-    per_order = sold_lines(order_lines).groupBy("order_id").agg(F.sum(line_value()).alias("value"))
+    per_order = order_revenue(order_lines).select("order_id", F.col("revenue").alias("value"))
     total = per_order.join(placed, "order_id", "left_semi").agg(
         F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(28,2)").alias("revenue_inr"))
     newest = rates.groupBy(F.col("target_currency").alias("currency")).agg(

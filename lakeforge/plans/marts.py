@@ -26,7 +26,7 @@ def _t(spark, root, name):
 
 def monthly_sales(order_feed: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Orders and revenue per UTC month of order time."""
-    orders = current_orders(order_feed).filter(F.col("order_ts").isNotNull()).select("order_id", "order_ts")
+    orders = current_orders(order_feed, "order_date").filter(F.col("order_ts").isNotNull()).select("order_id", "order_ts")
     rev = order_revenue(order_lines)
     per_order = orders.join(rev, "order_id", "left")
     return (per_order.groupBy(F.trunc(F.to_date("order_ts"), "month").alias("month"))
@@ -48,11 +48,11 @@ def category_revenue(order_feed, order_lines, product_feed, month=None) -> DataF
     (month, product) with a map-side partial aggregate, and only that small
     result meets the newest product rows.
     """
-    orders = (current_orders(order_feed).filter(F.col("order_ts").isNotNull())
+    orders = (current_orders(order_feed, "order_date").filter(F.col("order_ts").isNotNull())
               .select("order_id", F.trunc(F.to_date("order_ts"), "month").alias("month")))
     if month is not None:
         orders = orders.filter(F.col("month") == F.trunc(F.lit(month).cast("date"), "month"))
-    per_product = (sold_lines(order_lines).join(orders, "order_id")
+    per_product = (sold_lines(order_lines, by_order=True).join(orders, "order_id")
                    .groupBy("month", "product_id")
                    .agg(F.count(F.lit(1)).alias("lines"), F.sum(line_value()).alias("revenue")))
     cats = latest_products(product_feed).select("product_id", normalize_label("category").alias("category"))
@@ -140,8 +140,8 @@ def location_revenue(order_feed, order_lines, address_feed) -> DataFrame:
     Orders are first summed per customer, so the customer-to-address join
     sees one row per customer however many orders a customer placed.
     """
-    orders = current_orders(order_feed).select("order_id", "customer_id")
-    per_order = orders.join(order_revenue(order_lines), "order_id", "left")
+    orders = current_orders(order_feed, "customer_id").select("order_id", "customer_id")
+    per_order = orders.join(order_revenue(order_lines).drop("lines"), "order_id", "left")
     per_customer = (per_order.groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")))
     addr = latest_addresses(address_feed).select("customer_id", "state",
@@ -226,11 +226,11 @@ def payment_order_reconciliation(order_feed, order_lines, payment_feed) -> DataF
     Both sides are summed per order before the join, so a customer or
     product hot spot never reaches the join.
     """
-    orders = current_orders(order_feed).select("order_id")
+    orders = order_feed.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     status = normalize_label("status")
     paid = (payment_feed.distinct().filter((status == "SUCCESS") & F.col("amount").isNotNull())
             .groupBy("order_id").agg(F.sum("amount").alias("paid")))
-    joined = orders.join(order_revenue(order_lines), "order_id", "left").join(paid, "order_id", "left")
+    joined = orders.join(order_revenue(order_lines).drop("lines"), "order_id", "left").join(paid, "order_id", "left")
     total = F.coalesce("revenue", F.lit(0)).cast(MONEY)
     paid_total = F.coalesce("paid", F.lit(0)).cast(MONEY)
     out = joined.select("order_id", total.alias("order_total"), paid_total.alias("paid_total"))
@@ -252,7 +252,7 @@ def delivery_performance(order_feed: DataFrame) -> DataFrame:
     """Per normalized shipping tier: orders, delivered, on time (delivered
     no later than expected), late, undelivered, mean days to delivery."""
     from lakeforge.functions.dates import parse_timestamp
-    o = current_orders(order_feed).select(
+    o = current_orders(order_feed, "order_date", "expected_delivery_date", "actual_delivery_date", "shipping_tier_id").select(
         normalize_label("shipping_tier_id").alias("shipping_tier"), "order_ts",
         parse_timestamp("expected_delivery_date").alias("expected"),
         parse_timestamp("actual_delivery_date").alias("actual"))

@@ -84,20 +84,26 @@ def expect_fail_orders(order_feed: DataFrame, target: str, min_rows: int = 1) ->
     return checked.sparkSession.read.parquet(target)
 
 
+def try_orders_update(update: DataFrame, target: str, min_rows: int = 1) -> str | None:
+    """Replace the target by ``update`` if that passes its checks.  Else the
+    target stays as it is, and the error, which names each broken rule and its
+    count, is kept beside it and returned."""
+    try:
+        expect_fail_orders(update, target, min_rows)
+    except quality.ExpectationFailed as exc:
+        write_text_file(update.sparkSession, f"{target}.rejected.txt", str(exc))
+        return str(exc)
+    return None
+
+
 def expect_fail_orders_job(spark: SparkSession, root: str, min_rows: int = 1) -> DataFrame:
-    """The guarded target after the update attempt.  When a rule fails the
-    update is aborted before writing: the error text is kept beside the
-    target and the target's previous contents (none on a first run) are
-    returned."""
+    """The checked order table after two updates: first with the orders that
+    have an id, then with all, which a single row without an id aborts."""
     feed = _orders(spark, root)
     target = new_work_path(spark, "orders_checked")
-    try:
-        return expect_fail_orders(feed, target, min_rows)
-    except quality.ExpectationFailed as exc:
-        write_text_file(spark, f"{target}.rejected.txt", str(exc))
-        if path_exists(spark, target):
-            return spark.read.parquet(target)
-        return spark.createDataFrame([], feed.schema)
+    for update in (feed.where(F.col("order_id").isNotNull()), feed):
+        try_orders_update(update, target, min_rows)
+    return spark.read.parquet(target) if path_exists(spark, target) else spark.createDataFrame([], feed.schema)
 
 
 def gold_orders_by_channel(silver: DataFrame) -> DataFrame:
@@ -253,6 +259,8 @@ SILVER_ORDERS_EXPECTATIONS_SQL = """
 SELECT *, upper(trim(order_channel)) AS channel_clean FROM order_feed
 WHERE order_id IS NOT NULL AND customer_id IS NOT NULL"""
 
+EXPECT_FAIL_ORDERS_SQL = "SELECT * FROM order_feed WHERE order_id IS NOT NULL"
+
 GOLD_ORDERS_BY_CHANNEL_SQL = f"""
 SELECT upper(trim(order_channel)) AS channel_clean, count(*) AS order_count, max({_TS}) AS latest_order_date
 FROM order_feed WHERE order_id IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1"""

@@ -17,17 +17,24 @@ def order_time(col: str = "order_date"):
     return parse_timestamp(col)
 
 
-def current_orders(order_feed: DataFrame) -> DataFrame:
+def current_orders(order_feed: DataFrame, *columns: str) -> DataFrame:
     """One row per non-null order id: the newest landing (greatest
-    ``ingested_at``, then greatest ``source_file``), with ``order_ts``."""
+    ``ingested_at``, then greatest ``source_file``), with ``order_ts``.  With
+    ``columns``, only these are read beside the id; they hold ``order_date``
+    if ``order_ts`` is wanted."""
+    if columns:
+        order_feed = order_feed.select("order_id", *columns, "ingested_at", "source_file")
     cur = latest_per_key(order_feed.filter(F.col("order_id").isNotNull()), "order_id",
                          ["ingested_at", "source_file"])
-    return cur.withColumn("order_ts", order_time())
+    return cur.withColumn("order_ts", order_time()) if "order_date" in cur.columns else cur
 
 
-def sold_lines(order_lines: DataFrame, need_product: bool = False) -> DataFrame:
-    """Distinct order lines with a positive quantity and a price."""
-    lines = order_lines.distinct().filter((F.col("quantity") > 0) & F.col("unit_price").isNotNull())
+def sold_lines(order_lines: DataFrame, need_product: bool = False, by_order: bool = False) -> DataFrame:
+    """Distinct order lines with a positive quantity and a price.  With
+    ``by_order`` they are shuffled once, by order id, so that joining or
+    grouping them by order needs no further shuffle."""
+    lines = order_lines.repartition("order_id") if by_order else order_lines
+    lines = lines.distinct().filter((F.col("quantity") > 0) & F.col("unit_price").isNotNull())
     if need_product:
         lines = lines.filter(F.col("product_id").isNotNull())
     return lines
@@ -38,10 +45,9 @@ def line_value():
 
 
 def order_revenue(order_lines: DataFrame) -> DataFrame:
-    """Revenue per order id over its sold lines (partial aggregation before
-    the shuffle, so each order becomes one row early)."""
-    return (sold_lines(order_lines).groupBy("order_id")
-            .agg(F.sum(line_value()).cast(MONEY).alias("revenue")))
+    """Number and revenue of the sold lines of each order id."""
+    return (sold_lines(order_lines, by_order=True).groupBy("order_id")
+            .agg(F.count("*").alias("lines"), F.sum(line_value()).cast(MONEY).alias("revenue")))
 
 
 def latest_products(product_feed: DataFrame) -> DataFrame:

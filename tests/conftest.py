@@ -15,7 +15,8 @@ import pytest
 from lakeforge.session import build_session
 
 TABLES = ("customer_feed", "address_feed", "product_feed", "order_feed", "order_lines", "payment_feed",
-          "return_feed", "order_wal", "customer_cdf", "fx_rates", "supplier_list", "pay_methods")
+          "return_feed", "order_wal", "customer_cdf", "fx_rates", "supplier_list", "pay_methods", "shipping_tiers",
+          "supplier_terms", "supplier_invoices")
 
 
 def data_root(scale: str = "sf0.01") -> str:

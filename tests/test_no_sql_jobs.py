@@ -10,7 +10,7 @@ import duckdb
 import pyarrow.parquet as pq
 
 from lakeforge.plans import layout, orders
-from lakeforge.session import local_path, shared_dir
+from lakeforge.session import local_path, read_table, shared_dir
 
 
 def test_file_stats_match_parquet_metadata(spark, root):
@@ -39,8 +39,12 @@ def test_partition_profile_matches_brute_force(spark, root):
     assert got == want
 
 
-def test_expect_fail_orders_aborts_without_writing(spark, root):
+def test_failed_update_keeps_the_checked_orders(spark, root):
+    feed = read_table(spark, root, "order_feed")
+    broken = feed.where("order_id IS NULL").count()
     out = orders.expect_fail_orders_job(spark, root)
-    assert out.count() == 0 and out.columns == spark.read.parquet(os.path.join(root, "order_feed.parquet")).columns
+    assert broken and out.exceptAll(feed.where("order_id IS NOT NULL")).count() == 0
+    assert out.columns == feed.columns and out.count() == feed.count() - broken
     notes = glob.glob(os.path.join(local_path(shared_dir(spark)), "work", "orders_checked-*.rejected.txt"))
-    assert notes and "valid_order_id" in open(sorted(notes, key=os.path.getmtime)[-1]).read()
+    assert f"valid_order_id: {broken} violating rows" in open(sorted(notes, key=os.path.getmtime)[-1]).read()
+    assert orders.expect_fail_orders_job(spark, root, min_rows=10**9).count() == 0
