@@ -141,6 +141,17 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, without reading the rest."""
+    fs, jpath = hadoop_fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[str, int]]:
     """(path, bytes) of the data files directly or recursively under ``path``.
 
