@@ -84,7 +84,9 @@ def document_byte_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality counts, distances and verdict of every document."""
-    return quality.judge_quality(read_table(spark, sf_dir, "documents"))
+    judged = quality.judge_quality(read_table(spark, sf_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                         "char_distance", "word_distance")
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
