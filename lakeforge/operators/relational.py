@@ -84,7 +84,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin the rows over at least ``min_partitions`` tasks (default:
     the cluster's parallelism) when the input arrives in fewer partitions,
     as a small or unsplittable file does.  Used before CPU-heavy per-row
-    work such as text decoding; a large input is left as it is."""
+    work such as text decoding; a large input and a stream are left as they
+    are."""
+    if df.isStreaming:
+        return df
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)

@@ -52,15 +52,20 @@ def decode_wal_rows(wal_rows: DataFrame, keep=()) -> DataFrame:
         wal.to_wal_timestamp(F.col(c)).alias(c) if c in ORDER_TIME_COLUMNS else F.col(c) for c in ORDER_COLUMNS])
 
 
-def order_events(wal_rows: DataFrame) -> DataFrame:
-    """Distinct change rows of the orders table, decoded, with the lsn
-    halves.  Rows are decoded where they are read (spread over the cores
-    when the input is a few files) and repeats are dropped afterwards on
-    the raw columns, so the decoding never waits behind a shuffle."""
+def order_changes(wal_rows: DataFrame, keep=()) -> DataFrame:
+    """Change rows of the orders table, decoded where they are read, with the
+    lsn halves.  Repeated log rows stay repeated."""
     mine = wal_rows.filter(F.col("data").rlike(r"^table public\.orders: (INSERT|UPDATE|DELETE):"))
-    decoded = decode_wal_rows(mine.withColumn("__data", F.col("data")), keep=("__data",))
     hi, lo = wal.lsn_parts("lsn")
-    return decoded.dropDuplicates(["lsn", "xid", "__data"]).drop("__data").withColumns({"__hi": hi, "__lo": lo})
+    return decode_wal_rows(mine, keep).withColumns({"__hi": hi, "__lo": lo})
+
+
+def order_events(wal_rows: DataFrame) -> DataFrame:
+    """Distinct change rows of the orders table.  Repeats are dropped after
+    decoding, on the raw columns, so the decoding never waits behind a
+    shuffle."""
+    decoded = order_changes(wal_rows.withColumn("__data", F.col("data")), keep=("__data",))
+    return decoded.dropDuplicates(["lsn", "xid", "__data"]).drop("__data")
 
 
 def order_snapshot(order_feed: DataFrame) -> DataFrame:

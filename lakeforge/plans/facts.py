@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions.dates import parse_timestamp, utc_month
@@ -10,7 +10,8 @@ from lakeforge.functions.text import normalize_label
 from lakeforge.operators.relational import latest_per_key
 from lakeforge.operators.scd import point_in_time_join
 from lakeforge.plans.history import POINT_IN_TIME_CUSTOMER_SQL, clean_customer_rows, customer_scd2
-from lakeforge.plans.retail import MONEY, SQL_CURRENT_ORDERS, SQL_ORDER_TS, SQL_SOLD_LINES, current_orders, order_revenue
+from lakeforge.plans.retail import (MONEY, SQL_CURRENT_ORDERS, SQL_ORDER_TS, SQL_SOLD_LINES, current_orders, line_value,
+                                    order_revenue, sold_lines)
 from lakeforge.session import new_work_path, read_table
 
 
@@ -61,6 +62,66 @@ def order_facts_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def product_versions(product_feed: DataFrame) -> DataFrame:
+    """The versions of each product with the time span (``since``, ``until``)
+    in which they are the newest.  Of rows with one time, the greatest by
+    price, category and supplier counts."""
+    version = F.struct("list_price", "category", F.col("supplier_info.supplier_id").alias("supplier_id"))
+    after = Window.partitionBy("product_id").orderBy("since")
+    return (product_feed.groupBy("product_id", F.col("updated_at").alias("since")).agg(F.max(version).alias("v"))
+            .select("product_id", "since", F.lead("since").over(after).alias("until"), "v.*"))
+
+
+def order_line_facts(order_lines: DataFrame, order_feed: DataFrame, dimension: DataFrame, product_feed: DataFrame) -> DataFrame:
+    """One row per sold line of a known order, with the customer and product
+    versions valid when it was ordered, its revenue and its discount from the
+    list price.
+
+    Lines without a product version keep nulls.  Each line meets only its own
+    product's few versions; adaptive execution splits a frequent product.
+    """
+    orders = current_orders(order_feed, "customer_id", "order_date").select(
+        "order_id", "customer_id", "order_ts", F.to_date("order_ts").alias("order_day"))
+    keyed = point_in_time_join(orders, dimension, "customer_id", "order_day", ["customer_sk"]).drop("customer_id")
+    lines = sold_lines(order_lines, by_order=True).join(keyed, "order_id").alias("l")
+    valid = ((F.col("l.product_id") == F.col("p.product_id")) & (F.col("since") <= F.col("order_ts"))
+             & (F.col("until").isNull() | (F.col("order_ts") < F.col("until"))))
+    discount = F.col("quantity") * (F.col("list_price") - F.col("unit_price"))
+    return lines.join(product_versions(product_feed).alias("p"), valid, "left").select(
+        "order_id", "line_no", "l.product_id", "order_day", "customer_sk", normalize_label("category").alias("category"),
+        "supplier_id", "quantity", "unit_price", "list_price", line_value().cast("decimal(24,2)").alias("revenue"),
+        discount.cast("decimal(24,2)").alias("discount"))
+
+
+def order_line_facts_job(spark: SparkSession, root: str) -> DataFrame:
+    """The gold fact table of sold lines, written and read back."""
+    dimension = customer_scd2(clean_customer_rows(read_table(spark, root, "customer_feed")))
+    out = new_work_path(spark, "order_line_facts")
+    order_line_facts(read_table(spark, root, "order_lines"), read_table(spark, root, "order_feed"), dimension,
+                     read_table(spark, root, "product_feed")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def refund_tracking(returns: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Refunds of each returned product of an order against what it was sold
+    for.  Returns and lines are summed before they meet, so neither
+    multiplies the other."""
+    keys = ["order_id", "product_id"]
+    refunds = returns.repartition(*keys).distinct().groupBy(*keys).agg(
+        F.count("*").alias("returns"), F.max("return_date").alias("last_return"),
+        F.coalesce(F.sum("refund_amount"), F.lit(0)).cast("decimal(24,2)").alias("refund_amount"))
+    sold = sold_lines(order_lines.repartition(*keys)).groupBy(*keys).agg(F.sum(line_value()).cast(MONEY).alias("sold_amount"))
+    refund, sale = F.col("refund_amount"), F.col("sold_amount")
+    status = (F.when(sale.isNull(), "not_sold").when(refund <= 0, "unrefunded").when(refund < sale, "partial")
+              .when(refund == sale, "full").otherwise("excess"))
+    return refunds.join(sold, keys, "left").select(*keys, "returns", "last_return", "sold_amount", "refund_amount", status.alias("status"))
+
+
+def refund_tracking_job(spark: SparkSession, root: str) -> DataFrame:
+    """Refunded against sold amount per order and product."""
+    return refund_tracking(read_table(spark, root, "return_feed"), read_table(spark, root, "order_lines"))
+
+
 def shipping_cost_by_tier(order_feed: DataFrame, tiers: DataFrame) -> DataFrame:
     """Orders, shipping cost and delivery performance per month and tier.
 
@@ -109,3 +170,24 @@ SELECT o.order_id, k.order_day, k.customer_sk, o.supplier_id, upper(trim(o.shipp
        coalesce(r.refund, 0)::DECIMAL(24,2) AS refund_amount
 FROM o JOIN k ON k.order_id = o.order_id LEFT JOIN l ON l.order_id = o.order_id LEFT JOIN p ON p.order_id = o.order_id
 LEFT JOIN r ON r.order_id = o.order_id"""
+
+ORDER_LINE_FACTS_SQL = f"""
+WITH o AS (SELECT order_id, order_ts FROM ({SQL_CURRENT_ORDERS})), k AS ({POINT_IN_TIME_CUSTOMER_SQL}),
+l AS (SELECT l.*, k.order_day, k.customer_sk, o.order_ts, row_number() OVER () AS line
+      FROM ({SQL_SOLD_LINES}) l JOIN k ON k.order_id = l.order_id JOIN o ON o.order_id = l.order_id),
+v AS (SELECT l.*, p.category, p.list_price, p.supplier_info.supplier_id AS supplier_id,
+      row_number() OVER (PARTITION BY line ORDER BY p.updated_at DESC NULLS LAST, p.list_price DESC NULLS LAST,
+                         p.category DESC NULLS LAST, p.supplier_info.supplier_id DESC NULLS LAST) AS newest
+      FROM l LEFT JOIN product_feed p ON p.product_id = l.product_id AND p.updated_at <= l.order_ts)
+SELECT order_id, line_no, product_id, order_day, customer_sk, upper(trim(category)) AS category, supplier_id, quantity, unit_price,
+       list_price, (quantity * unit_price)::DECIMAL(24,2) AS revenue, (quantity * (list_price - unit_price))::DECIMAL(24,2) AS discount
+FROM v WHERE newest = 1"""
+
+REFUND_TRACKING_SQL = f"""
+WITH r AS (SELECT order_id, product_id, count(*) AS returns, max(return_date) AS last_return,
+           coalesce(sum(refund_amount), 0)::DECIMAL(24,2) AS refund_amount FROM (SELECT DISTINCT * FROM return_feed) GROUP BY 1, 2),
+s AS (SELECT order_id, product_id, sum(quantity * unit_price)::DECIMAL(28,2) AS sold_amount FROM ({SQL_SOLD_LINES}) GROUP BY 1, 2)
+SELECT r.order_id, r.product_id, returns, last_return, sold_amount, refund_amount,
+       CASE WHEN sold_amount IS NULL THEN 'not_sold' WHEN refund_amount <= 0 THEN 'unrefunded' WHEN refund_amount < sold_amount THEN 'partial'
+            WHEN refund_amount = sold_amount THEN 'full' ELSE 'excess' END AS status
+FROM r LEFT JOIN s ON s.order_id = r.order_id AND s.product_id = r.product_id"""
