@@ -36,6 +36,16 @@ def sliced(batches: Iterator[pa.RecordBatch], rows: int = 1000, size: int = 8 <<
         pa.default_memory_pool().release_unused()
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with underscores added until ``df`` has no such column."""
+    used, free = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in used:
+            name += "_"
+        free.append(name)
+    return free
+
+
 def hash128(column) -> list:
     """Two independent 64-bit hashes that together stand for a long text."""
     return [F.xxhash64(column), F.xxhash64(F.lit("second"), column)]

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import sliced, stored
+from lakeforge.llm.common import free_names, sliced, stored
 
 # The most frequent function words of each language.
 COMMON_WORDS = {
@@ -171,7 +171,8 @@ def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     shuffled, and repeated rows and null ids need no rule of their own."""
     refs = references(_measured(docs, id_col, text_col, lang_col))
     limits = {"max_distance": max_distance, "allowance": allowance, "min_words": min_words}
-    extended = docs.select("*", F.col(text_col).cast("binary").alias("_text"), F.col(lang_col).cast("string").alias("_lang"))
+    text, lang = free_names(docs, "text", "lang")
+    extended = docs.select("*", F.col(text_col).cast("binary").alias(text), F.col(lang_col).cast("string").alias(lang))
     return extended.mapInArrow(partial(_keep_good, refs, limits), docs.schema)
 
 

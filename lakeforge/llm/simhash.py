@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import components, hash128, sliced, stored
+from lakeforge.llm.common import components, free_names, hash128, sliced, stored
 
 BITS = 64
 # Shingles hashed at a time: bounds the memory that a very long text takes.
@@ -153,9 +153,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     without an id if no row of the group has one.  Different texts that share
     an id are judged each for itself."""
     row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "h1", "h2")
+    a, b, first_id, first_a, first_b = free_names(docs, "h1", "h2", "first_id", "first_h1", "first_h2")
     first = (_grouped(docs, id_col, text_col, shingle, max_bits).groupBy("root").agg(F.min(row).alias("r"))
-             .select(F.col("r.id").alias("_id"), F.col("r.h1").alias("_first1"), F.col("r.h2").alias("_first2")))
+             .select(F.col("r.id").alias(first_id), F.col("r.h1").alias(first_a), F.col("r.h2").alias(first_b)))
     h1, h2 = hash128(F.col(text_col))
-    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (F.col("_h1") == F.col("_first1")) & (F.col("_h2") == F.col("_first2"))
-    return (docs.withColumns({"_h1": h1, "_h2": h2}).join(first, same, "left_semi")
-            .dropDuplicates([id_col, "_h1", "_h2"]).drop("_h1", "_h2"))
+    same = F.col(id_col).cast("long").eqNullSafe(F.col(first_id)) & (F.col(a) == F.col(first_a)) & (F.col(b) == F.col(first_b))
+    return docs.withColumns({a: h1, b: h2}).join(first, same, "left_semi").dropDuplicates([id_col, a, b]).drop(a, b)

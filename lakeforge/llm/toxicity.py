@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import sliced, stored
+from lakeforge.llm.common import free_names, sliced, stored
 
 # Letters that are drawn like Latin ones (Cyrillic, Greek), the digits and
 # signs that replace letters, and ``l``, which ``1`` and ``|`` also stand for.
@@ -42,10 +42,9 @@ class Lexicon:
 
     def automaton(self) -> ahocorasick.Automaton:
         machine = ahocorasick.Automaton()
-        for phrase in self.exceptions:
-            machine.add_word(phrase, (len(phrase), None))
-        for term, weight in self.weights.items():
-            machine.add_word(term, (len(term), weight))
+        excused = set(self.exceptions)
+        for text in excused | self.weights.keys():
+            machine.add_word(text, (len(text), self.weights.get(text), text in excused))
         machine.make_automaton()
         return machine
 
@@ -56,16 +55,19 @@ def density(machine: ahocorasick.Automaton, text: str) -> float:
     if not len(machine):
         return 0.0
     hits, excused = {}, []
-    for end, (size, weight) in machine.iter(text):
+    for end, (size, weight, excuses) in machine.iter(text):
         start = end - size + 1
         if start and text[start - 1].isalnum():
             continue
-        if weight is None:
-            if not text[end + 1:end + 2].isalnum():
-                excused.append((start, end))
-        else:
+        if excuses and not text[end + 1:end + 2].isalnum():
+            excused.append((start, end))
+        if weight is not None:
             hits[start] = max(weight, hits.get(start, 0.0))
-    total = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in excused))
+    total, excused_to, excused = 0.0, -1, sorted(excused, reverse=True)
+    for at in sorted(hits):
+        while excused and excused[-1][0] <= at:
+            excused_to = max(excused_to, excused.pop()[1])
+        total += hits[at] if at > excused_to else 0.0
     return total / (1 + math.log10(1 + len(text) / 1000))
 
 
@@ -180,5 +182,5 @@ def _keep_clean(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``score_toxicity``
     would predict 0 for.  Null and empty texts stay."""
-    extended = docs.select("*", folded(F.col(text_col)).alias("_folded"))
+    extended = docs.select("*", folded(F.col(text_col)).alias(*free_names(docs, "folded")))
     return extended.mapInArrow(partial(_keep_clean, lexicon), docs.schema)

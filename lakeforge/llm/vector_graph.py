@@ -22,6 +22,8 @@ MEDOIDS, PATIENCE = 16, 32
 # Vectors compared with all at first and at a time, how many in small groups are
 # enough to judge by, and the most links of a vector in a small group.
 AUDITED, AUDIT_BLOCK, ENOUGH, FEW = 2048, 512, 100, 16
+# Nodes whose edges are picked at a time: bounds the memory of a large shard.
+BUILD_BLOCK = 256
 
 
 def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,41 +42,42 @@ def _matrix(units) -> np.ndarray:
     return np.frombuffer(b"".join(units)).reshape(len(units), -1)
 
 
-def prune(sims: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Edges of a robust-pruned graph over all rows of a similarity matrix.
+def prune(vectors: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Edges of a robust-pruned graph over unit vectors.
 
     Each node takes its closest candidate again and again; a candidate that is
     clearly closer to a taken one than to the node itself is dropped.  Random
     candidates beside the nearest ones lead out of dense groups.
     """
-    n = len(sims)
-    if n < 2:
+    n, edges, rng = len(vectors), [], np.random.default_rng(seed)
+    for start in range(0, n if n > 1 else 0, BUILD_BLOCK):
+        nodes = np.arange(start, min(start + BUILD_BLOCK, n))
+        rows = np.arange(len(nodes))
+        sims = vectors[nodes] @ vectors.T
+        sims[rows, nodes] = -np.inf
+        near = np.argpartition(-sims, min(NEAR, n - 1) - 1, axis=1)[:, :min(NEAR, n - 1)]
+        pool = np.hstack([near, rng.integers(0, n, (len(nodes), FAR))])
+        left = np.where(pool == nodes[:, None], np.inf, np.arccos(np.clip(sims[rows[:, None], pool], -1, 1)))
+        own, candidates = left.copy(), vectors[pool]
+        for _ in range(DEGREE):
+            best = left.argmin(1)
+            going = np.flatnonzero(np.isfinite(left[rows, best]))
+            if not len(going):
+                break
+            taken = pool[going, best[going]]
+            edges.append((nodes[going], taken))
+            between = np.arccos(np.clip((candidates[going] @ vectors[taken][:, :, None])[:, :, 0], -1, 1))
+            covered = (ALPHA * between <= own[going]) | (pool[going] == taken[:, None])
+            left[going] = np.where(covered, np.inf, left[going])
+    if not edges:
         return np.empty(0, int), np.empty(0, int)
-    distance = np.arccos(np.clip(sims, -1, 1))
-    np.fill_diagonal(distance, np.inf)
-    near = np.argpartition(distance, min(NEAR, n - 1) - 1, axis=1)[:, :min(NEAR, n - 1)]
-    pool = np.hstack([near, np.random.default_rng(seed).integers(0, n, (n, FAR))])
-    nodes = np.arange(n)
-    left = distance[nodes[:, None], pool]
-    own = left.copy()
-    edges = []
-    for _ in range(DEGREE):
-        best = left.argmin(1)
-        open_nodes = np.flatnonzero(np.isfinite(left[nodes, best]))
-        if not len(open_nodes):
-            break
-        taken = pool[open_nodes, best[open_nodes]]
-        edges.append((open_nodes, taken))
-        between = distance[taken[:, None], pool[open_nodes]]
-        covered = (ALPHA * between <= own[open_nodes]) | (pool[open_nodes] == taken[:, None])
-        left[open_nodes] = np.where(covered, np.inf, left[open_nodes])
     return np.concatenate([e[0] for e in edges]), np.concatenate([e[1] for e in edges])
 
 
 def _build(frame: pd.DataFrame) -> pd.DataFrame:
     """The edges of one shard, in both directions."""
-    vectors, ids = _matrix(frame["unit"]), frame["id"].to_numpy()
-    a, b = prune(vectors @ vectors.T, len(ids))
+    ids = frame["id"].to_numpy()
+    a, b = prune(_matrix(frame["unit"]), len(ids))
     return pd.DataFrame({"id": ids[np.append(a, b)], "to": ids[np.append(b, a)]}).drop_duplicates()
 
 
@@ -162,27 +165,28 @@ def _route(pivots: dict[int, np.ndarray], first: dict[int, int], nearest: int, r
 
 
 def _count_links(sample: pd.DataFrame, least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    asked, ids, labels = _matrix(sample["unit"]), sample["id"].to_numpy(), sample["label"].to_numpy()
-    total = np.zeros(len(ids), np.int64)
+    ids, total = sample["id"].to_numpy(), np.zeros(len(sample), np.int64)
+    asked = {label: (own.index.to_numpy(), _matrix(own["unit"])) for label, own in sample.reset_index(drop=True).groupby("label")}
     for batch in batches:
-        if batch.num_rows:
-            units = _matrix(batch["unit"].to_pylist())
-            for k in range(0, len(ids), AUDIT_BLOCK):
-                own = slice(k, k + AUDIT_BLOCK)
-                near = asked[own] @ units.T >= least
-                near &= (labels[own, None] == batch["label"].to_numpy()) & (ids[own, None] != batch["id"].to_numpy())
-                total[own] += near @ batch["copies"].to_numpy()
+        labels = batch["label"].to_numpy()
+        for label in asked.keys() & set(labels.tolist()):
+            rows = batch.take(pa.array(np.flatnonzero(labels == label)))
+            units, (places, vectors) = _matrix(rows["unit"].to_pylist()), asked[label]
+            for k in range(0, len(places), AUDIT_BLOCK):
+                own = places[k:k + AUDIT_BLOCK]
+                near = (vectors[k:k + AUDIT_BLOCK] @ units.T >= least) & (ids[own, None] != rows["id"].to_numpy())
+                total[own] += near @ rows["copies"].to_numpy()
     yield pa.record_batch([pa.array(ids), pa.array(total)], names=["id", "n"])
 
 
-def audit_recall(vectors: DataFrame, found: DataFrame, least: float, most: int = 16 * SHARD) -> float:
+def audit_recall(vectors: DataFrame, found: DataFrame, least: float, most: int = 16 * SHARD) -> float | None:
     """Mean share of its true links that a vector with links has found.
 
     Hashed vectors are compared with all, and more of them, up to ``most``,
     until enough have a few links.  Vectors with few links and with many are
     judged apart, and the lower mean counts, so that dense groups don't hide
     what small ones lose.  If too few vectors have links to judge by, and not
-    all were compared, nothing is shown and the result is 0.
+    all were compared, the result is null.
     """
     drawn = AUDITED
     while True:
@@ -198,38 +202,60 @@ def audit_recall(vectors: DataFrame, found: DataFrame, least: float, most: int =
         whole = len(sample) < drawn
         if whole or drawn >= most or any(g["few"] and g["linked"] >= ENOUGH for g in groups):
             shown = whole or sum(g["linked"] for g in groups) >= ENOUGH
-            return min((g["recall"] for g in groups), default=1.0) if shown else 0.0
+            return min((g["recall"] for g in groups), default=1.0) if shown else None
         drawn = min(4 * drawn, most)
 
 
-def _search_links(vectors: DataFrame, pivots: dict, first: dict, size: int, least: float, nearest: int,
-                  exact: bool = False) -> DataFrame:
-    """Build the graph, search it with every vector, and store what it finds.
-    An ``exact`` search needs no graph, and each vector in one shard only."""
-    unit = "id long, label long, unit binary, copies long, shards array<long>"
-    reach = math.cos(min(2 * math.acos(least), math.pi))
-    routed = stored(vectors.mapInArrow(partial(_route, pivots, first, nearest, reach), unit), "routed")
-    member = routed.select("id", "unit", "copies", F.posexplode(F.slice("shards", 1, 1 if exact else 2)).alias("rank", "shard"))
-    parts = {r["shard"]: -(-r["n"] // (2 * size)) for r in member.groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    spark = vectors.sparkSession
-    part = spark.createDataFrame(sorted(parts.items()), "shard long, parts long")
-    member = stored(member.join(F.broadcast(part), "shard").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-                    .drop("parts"), "members")
+def plant_queries(vectors: DataFrame, least: float) -> DataFrame:
+    """Hashed vectors, each turned in a random direction until its cosine with
+    itself is just above ``least``.  A search has to find at least the vector
+    that a query was made from."""
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "label", "unit").toPandas()
+    rng, cosine, turned = np.random.default_rng(1), least + 0.05 * (1 - least), []
+    for unit in sample["unit"]:
+        x = np.frombuffer(unit)
+        aside = rng.normal(size=len(x))
+        aside -= (aside @ x) * x
+        y = cosine * x + math.sqrt(1 - cosine ** 2) * aside / max(np.linalg.norm(aside), 1e-9)
+        turned.append((y / np.linalg.norm(y)).tobytes())
+    rows = list(zip((-1 - np.arange(len(sample))).tolist(), sample["label"].tolist(), turned, [1] * len(sample)))
+    return vectors.sparkSession.createDataFrame(rows, "id long, label long, unit binary, copies long")
+
+
+def _routed(vectors: DataFrame, pivots: dict, first: dict, nearest: int, reach: float) -> DataFrame:
+    return vectors.mapInArrow(partial(_route, pivots, first, nearest, reach),
+                              "id long, label long, unit binary, copies long, shards array<long>")
+
+
+def _build_graph(vectors: DataFrame, pivots: dict, first: dict, size: int) -> tuple[DataFrame, DataFrame]:
+    """The graph, stored: every vector in the shards of its two closest pivots
+    with its neighbours; and into how many parts each shard is split."""
+    member = stored(_routed(vectors, pivots, first, 2, 2.0).select("id", "unit", "copies", F.posexplode("shards").alias("rank", "shard")),
+                    "members")
+    counts = member.groupBy("shard").agg(F.count("*").alias("n")).collect()
+    part = vectors.sparkSession.createDataFrame([(r["shard"], -(-r["n"] // (2 * size))) for r in counts], "shard long, parts long")
+    member = member.join(F.broadcast(part), "shard").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts")
     edges = member.select("shard", "part", "id", "unit").groupBy("shard", "part").applyInPandas(_build, "id long, to long")
-    lists = edges.where(F.lit(not exact)).groupBy("id").agg(F.collect_set("to").alias("neighbours"))
+    lists = edges.groupBy("id").agg(F.collect_set("to").alias("neighbours"))
+    return stored(member.join(lists, "id", "left").select(
+        "shard", "part", "id", "unit", "copies", (F.col("rank") == 0).alias("home"),
+        F.coalesce("neighbours", F.array().cast("array<long>")).alias("neighbours")), "graph"), part
+
+
+def _search_links(graph: DataFrame, part: DataFrame, routed: DataFrame, size: int, least: float, exact: bool = False) -> DataFrame:
+    """Search the graph with every routed vector, and store what is found.  An
+    ``exact`` search needs each node in one shard only."""
     asked = (routed.select("id", "unit", F.explode("shards").alias("shard")).join(F.broadcast(part), "shard")
              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
     blocks = {(r["shard"], r["part"]): -(-r["n"] // (8 * size))
               for r in asked.groupBy("shard", "part").agg(F.count("*").alias("n")).collect()}
-    block = spark.createDataFrame([(*k, n) for k, n in sorted(blocks.items())], "shard long, part long, blocks long")
+    block = graph.sparkSession.createDataFrame([(*k, n) for k, n in sorted(blocks.items())], "shard long, part long, blocks long")
     unit_key = ["shard", "part", "block"]
     asked = (asked.join(F.broadcast(block), ["shard", "part"])
              .select("shard", "part", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), "id", "unit"))
-    graph = (member.join(lists, "id", "left").join(F.broadcast(block), ["shard", "part"])
-             .select("shard", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "id",
-                     "unit", "copies", (F.col("rank") == 0).alias("home"),
-                     F.coalesce("neighbours", F.array().cast("array<long>")).alias("neighbours")))
-    found = graph.groupBy(*unit_key).cogroup(asked.groupBy(*unit_key)).applyInPandas(
+    nodes = ((graph.where("home") if exact else graph).join(F.broadcast(block), ["shard", "part"])
+             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks"))
+    found = nodes.groupBy(*unit_key).cogroup(asked.groupBy(*unit_key)).applyInPandas(
         lambda g, a: _search(least, exact, g, a), "id long, links long, root long")
     return stored(found, "found_links")
 
@@ -248,13 +274,15 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     are split.  Every shard gives a robust-pruned graph, and a node's lists
     are united over its shards.  Every vector then searches the graphs of its
     closest pivots, found cosines being exact in double precision.  Hashed
-    vectors are compared with all to measure recall; below ``recall`` the
-    search is repeated over twice as many shards.  If that is not enough even
-    over all shards of a label, its vectors are compared with each other.
+    vectors are compared with all to measure recall; where too few of them have
+    links, queries planted just inside the range are searched instead.  Below
+    ``recall`` the search is repeated over twice as many shards.  If that is not
+    enough even over all shards of a label, its vectors are compared with each
+    other.
 
     Vectors that are null, empty, zero or hold null or non-finite parts, and
-    those without a label or id, link with nothing.  Vectors of one label must
-    have one length.  Repeated rows count as vectors of their own.  Further
+    those without a label or id, link with nothing; so do vectors of different
+    length.  Repeated rows count as vectors of their own.  Further
     columns are ignored; an empty table gives an empty result.
     """
     label = F.col(label_col).cast("long")
@@ -264,7 +292,7 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
                    .withColumn("valid", F.expr("id is not null and label is not null and unit is not null"))
                    .select("*", *hashes), "unit_vectors")
     merged = stored(every.where("valid").groupBy("h1", "h2").agg(
-        F.min("id").alias("id"), F.any_value("label").alias("label"), F.any_value("unit").alias("unit"),
+        F.min("id").alias("id"), F.any_value(F.xxhash64("label", F.length("unit"))).alias("label"), F.any_value("unit").alias("unit"),
         F.count("*").alias("copies")), "distinct_vectors")
     vectors = merged.select("id", "label", "unit", "copies")
     size = max(SHARD, math.isqrt(vectors.count()))
@@ -274,11 +302,20 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     for name, own in picked.union(lone).distinct().toPandas().sort_values(["label", "id"]).groupby("label"):
         pivots[name], first[name] = _matrix(own["unit"]), total
         total += len(own)
-    nearest, widest, exact = 3, max(map(len, pivots.values()), default=0), False
+    nearest, widest, exact, planted = 3, max(map(len, pivots.values()), default=0), False, None
+    reach = math.cos(min(2 * math.acos(least), math.pi))
+    graph, part = _build_graph(vectors, pivots, first, size)
     while True:
-        found = _search_links(vectors, pivots, first, size, least, nearest, exact)
+        found = _search_links(graph, part, stored(_routed(vectors, pivots, first, nearest, reach), "routed"), size, least, exact)
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
-        if exact or audit_recall(vectors, links, least, 16 * size) >= recall:
+        if exact:
+            break
+        shown = audit_recall(vectors, links, least, 16 * size)
+        if shown is None:
+            planted = planted or stored(plant_queries(vectors, least), "planted")
+            hits = _search_links(graph, part, _routed(planted, pivots, first, nearest, reach), size, least)
+            shown = hits.where("id < 0 and links > 0").select("id").distinct().count() / planted.count()
+        if shown >= recall:
             break
         nearest, exact = 2 * nearest, nearest >= widest
     roots = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))

@@ -284,3 +284,54 @@ def test_part_encoder_gives_the_ids_of_whole_texts():
     for text in texts * 2:
         whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), IDS).tolist() == whole
+
+
+def test_few_links_are_found_by_the_graph(spark, monkeypatch):
+    """Twenty near copies among vectors without any: planted queries show that
+    the graph finds them, so nothing is compared exactly."""
+    searches, search = [], vector_graph._search_links
+    monkeypatch.setattr(vector_graph, "_search_links", lambda *a: searches.append(len(a) > 5 and a[5]) or search(*a))
+    monkeypatch.setattr(vector_graph, "AUDITED", 256)
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(6000, 24))
+    x[-20:] = x[:20] + rng.normal(size=(20, 24)) * 0.1
+    monkeypatch.setattr(vector_graph, "ENOUGH", 3000)
+    monkeypatch.setattr(vector_graph, "audit_recall", lambda *a, audit=vector_graph.audit_recall: audit(*a[:3], 256))
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    true = (x @ x.T >= 0.93).sum(1) - 1
+    found = {r["vec_id"]: r["n_links"] for r in vector_graph.link_vectors(table).collect()}
+    assert len(searches) > 1 and not any(searches)
+    assert sum(found.values()) >= 0.95 * true.sum() and all(found[i] <= n for i, n in enumerate(true.tolist()))
+
+
+def test_vectors_of_different_length_do_not_link(spark):
+    rows = [(i, [1.0 + i % 2] * (2 + i % 3), 0) for i in range(12)]
+    found = vector_graph.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r["vec_id"] % 3, r["component_id"], r["n_links"]) for r in found} == {(0, 0, 3), (1, 1, 3), (2, 2, 3)}
+
+
+def test_filters_keep_columns_named_like_their_own(spark):
+    names = ["_text", "folded", "H1", "h2", "first_id", "_folded", "_h1", "_repeated", "_part", "host", "line", "mark"]
+    text = "the people of the town went to the market and bought bread for all of their friends there"
+    rows = [(i, f"{text} {w}", "en", "s", 1, *[i] * len(names)) for i, w in enumerate(["today", "again", "today"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} int" for n in names))
+    lexicon = toxicity.Lexicon({"zorgle": 1.0})
+    for kept in (quality.drop_low_quality(docs), toxicity.drop_toxic(docs, lexicon), simhash.drop_near_duplicates(docs),
+                 boilerplate.drop_boilerplate(docs)):
+        assert set(docs.columns) <= set(kept.columns) and kept.count() > 0
+        assert all(r[n] == r["doc_id"] for r in kept.collect() for n in names)
+
+
+def test_exceptions_excuse_the_terms_inside_them():
+    """Against every pair of a hit and an exception, on texts made up for the test."""
+    lexicon = toxicity.Lexicon({"tras": 1.0, "clow": 2.0, "can": 0.5}, ["trash can", "clown fish", "fish can", "can"])
+    machine, words = lexicon.automaton(), ["trash", "can", "clown", "fish", "canal"]
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        text = " ".join(rng.choice(words, 8))
+        spans = [(m, m + len(e)) for e in lexicon.exceptions for m in range(len(text))
+                 if f" {text} "[m:m + len(e) + 2] == f" {e} "]
+        hits = {m: w for t, w in lexicon.weights.items() for m in range(len(text)) if f" {text}"[m:m + len(t) + 1] == f" {t}"}
+        want = sum(w for at, w in hits.items() if not any(a <= at < b for a, b in spans))
+        assert toxicity.density(machine, text) * (1 + np.log10(1 + len(text) / 1000)) == pytest.approx(want)
