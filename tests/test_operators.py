@@ -257,6 +257,16 @@ def test_jaccard_top_k_matches_brute_force(spark):
     assert got == want
 
 
+def test_jaccard_top_k_in_parts_matches_whole(spark):
+    """However the sets are dealt and however few pairs are counted at once."""
+    rng = random.Random(4)
+    members = [(f"c{c}", f"p{rng.randint(0, 12)}") for c in range(30) for _ in range(rng.randint(1, 8))]
+    df = spark.createDataFrame(members + [("c0", None), (None, "p1")], "c string, p string")
+    whole = sorted(map(tuple, graph.jaccard_top_k(df, "c", "p", 4, 20, rows=1, columns=1).collect()))
+    assert whole == sorted(map(tuple, graph.jaccard_top_k(df, "c", "p", 4, 20, rows=3, columns=2, pairs_at_once=5).collect()))
+    assert len(whole) == 4 * 30
+
+
 def test_reachable_directed_and_undirected(spark):
     edges = spark.createDataFrame([("a", "R", "b"), ("b", "R", "c"), ("c", "R", "a"), ("d", "R", "a"),
                                    ("c", "R", "e"), ("a", "R", "b")], "src string, rel string, dst string")
