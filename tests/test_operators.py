@@ -267,6 +267,24 @@ def test_jaccard_top_k_in_parts_matches_whole(spark):
     assert len(whole) == 4 * 30
 
 
+def test_recommend_linked_with_wide_items_matches_brute_force(spark):
+    """Items too wide to meet every owner, several of them and owned together."""
+    rng = random.Random(7)
+    owned = {(f"c{c}", f"p{int(12 * rng.random() ** 2):02}") for c in range(25) for _ in range(rng.randint(1, 7))}
+    links = [(f"p{a:02}", f"p{b:02}", rng.randint(2, 4)) for a, b in itertools.combinations(range(16), 2) if a < 2 or rng.random() < 0.3]
+    want = []
+    for c in sorted({c for c, _ in owned}):
+        has, found = {p for o, p in owned if o == c}, {}
+        for a, b, n in links + [(b, a, n) for a, b, n in links]:
+            if a in has and b not in has:
+                found.setdefault(b, []).append(n)
+        best = sorted((-sum(ns), p, len(ns)) for p, ns in found.items())[:3]
+        want += [(c, rank, p, -score, n) for rank, (score, p, n) in enumerate(best, start=1)]
+    frames = spark.createDataFrame(sorted(owned) * 2, "c string, p string"), spark.createDataFrame(links, "item_a string, item_b string, n long")
+    for wide in ({"wide_rows": 10 ** 6}, {"wide_rows": 60, "wide_items": 3}, {"wide_rows": 0, "wide_items": 99}):
+        assert sorted(map(tuple, graph.recommend_linked(*frames, "c", "p", 3, part_rows=4, **wide).collect())) == want
+
+
 def test_reachable_directed_and_undirected(spark):
     edges = spark.createDataFrame([("a", "R", "b"), ("b", "R", "c"), ("c", "R", "a"), ("d", "R", "a"),
                                    ("c", "R", "e"), ("a", "R", "b")], "src string, rel string, dst string")
