@@ -87,6 +87,8 @@ class PrefixEncoder:
         self.ranks, self.longest = ranks, max(map(len, ranks))
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.apart = Neighbours(ranks, self.tokens, keep)
+        # the length of the longest token that begins with the same four bytes
+        self.reach = {token[:4]: len(token) for token in sorted(ranks, key=len) if len(token) > 3}
 
     def extend(self, data: bytes, last: list[int], start: int = 0) -> list[int]:
         """Fill ``last``, the last token of each prefix of ``data``, from byte
@@ -112,7 +114,27 @@ class PrefixEncoder:
         return found[::-1]
 
     def encode(self, data: bytes) -> list[int]:
-        return self.read(self.extend(data, []))
+        """The ids of ``data``, without a table: the longest token that stays
+        apart from the one before comes next.  Where none does, the last token
+        was too long.  As each prefix has one valid encoding, its end is a dead
+        end however it is reached."""
+        ranks, apart, size, reach = self.ranks, self.apart, len(data), self.reach
+        found, starts, dead, at = [], [], set(), 0
+        while at < size:
+            for end in range(min(size, at + reach.get(data[at:at + 4], 3)), at, -1):
+                rank = ranks.get(data[at:end])
+                if rank is not None and end not in dead and (not at or apart[found[-1] << 32 | rank]):
+                    found.append(rank)
+                    starts.append(at)
+                    at = end
+                    break
+            else:
+                if not at:
+                    raise ValueError("the vocabulary lacks a byte")
+                dead.add(at)
+                found.pop()
+                at = starts.pop()
+        return found
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

@@ -107,6 +107,24 @@ def test_prefix_table_appends_and_edits():
     assert encoder.read(encoder.extend(edited, table, 9)) == encoder.encode(edited)
 
 
+def test_encoding_whole_parts_looks_up_less_than_a_table():
+    class Counted(dict):
+        looked = 0
+
+        def get(self, *key):
+            self.looked += 1
+            return super().get(*key)
+
+    ranks = Counted(byte_pairs.pattern_encoder(RANKS, byte_pairs.PATTERN).prefixes.ranks)
+    encoder, rng = byte_pairs.PrefixEncoder(ranks), np.random.default_rng(3)
+    # made-up words of syllables and of single letters, the latter full of dead ends
+    words = ["".join(rng.choice(["in", "ter", "na", "tion", "al", "qu", "zx", *"aeinorst"], rng.integers(1, 12))).encode() for _ in range(500)]
+    tables = [encoder.read(encoder.extend(word, [])) for word in words]
+    ranks.looked, by_table = 0, ranks.looked
+    assert [encoder.encode(word) for word in words] == tables
+    assert ranks.looked < 0.7 * by_table
+
+
 def test_token_files_round_trip(spark, docs, empty):
     tokenizer = Tokenizer.from_file(VOCABULARY)
     tokenizer.encode_special_tokens = True
