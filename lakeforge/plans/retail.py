@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.functions.dates import parse_timestamp
-from lakeforge.operators.relational import latest_per_key
+from lakeforge.operators.relational import latest_per_key, split_by_key
 
 MONEY = "decimal(28,2)"
 
@@ -33,7 +33,7 @@ def sold_lines(order_lines: DataFrame, need_product: bool = False, by_order: boo
     """Distinct order lines with a positive quantity and a price.  With
     ``by_order`` they are shuffled once, by order id, so that joining or
     grouping them by order needs no further shuffle."""
-    lines = order_lines.repartition("order_id") if by_order else order_lines
+    lines = split_by_key(order_lines, "order_id") if by_order else order_lines
     lines = lines.distinct().filter((F.col("quantity") > 0) & F.col("unit_price").isNotNull())
     if need_product:
         lines = lines.filter(F.col("product_id").isNotNull())

@@ -213,6 +213,15 @@ def test_rescue_and_promote_round_trip(spark):
     assert _state(back) == _state(df)
 
 
+def test_split_by_key_adds_partitions_with_rows(spark):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(1000).select((F.col("id") % 300).alias("k"), "id")
+    assert relational.split_by_key(rows, "k").rdd.getNumPartitions() == least
+    split = relational.split_by_key(rows, "k", rows=30)
+    assert split.rdd.getNumPartitions() == 34 and split.count() == 1000
+    assert split.select("k", F.spark_partition_id()).distinct().count() == 300
+
+
 def test_pair_counts_match_brute_force(spark):
     rng = random.Random(5)
     baskets = [(f"o{o}", f"p{rng.randint(0, 6)}") for o in range(40) for _ in range(rng.randint(1, 4))]
