@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions.dates import parse_timestamp, utc_month
 from lakeforge.functions.text import normalize_label
-from lakeforge.operators.relational import latest_per_key
+from lakeforge.operators.relational import latest_per_key, split_by_key
 from lakeforge.operators.scd import point_in_time_join
 from lakeforge.plans.history import POINT_IN_TIME_CUSTOMER_SQL, clean_customer_rows, customer_scd2
 from lakeforge.plans.retail import (MONEY, SQL_CURRENT_ORDERS, SQL_ORDER_TS, SQL_SOLD_LINES, current_orders, line_value,
@@ -107,10 +107,10 @@ def refund_tracking(returns: DataFrame, order_lines: DataFrame) -> DataFrame:
     for.  Returns and lines are summed before they meet, so neither
     multiplies the other."""
     keys = ["order_id", "product_id"]
-    refunds = returns.repartition(*keys).distinct().groupBy(*keys).agg(
+    refunds = split_by_key(returns, *keys).distinct().groupBy(*keys).agg(
         F.count("*").alias("returns"), F.max("return_date").alias("last_return"),
         F.coalesce(F.sum("refund_amount"), F.lit(0)).cast("decimal(24,2)").alias("refund_amount"))
-    sold = sold_lines(order_lines.repartition(*keys)).groupBy(*keys).agg(F.sum(line_value()).cast(MONEY).alias("sold_amount"))
+    sold = sold_lines(split_by_key(order_lines, *keys)).groupBy(*keys).agg(F.sum(line_value()).cast(MONEY).alias("sold_amount"))
     refund, sale = F.col("refund_amount"), F.col("sold_amount")
     status = (F.when(sale.isNull(), "not_sold").when(refund <= 0, "unrefunded").when(refund < sale, "partial")
               .when(refund == sale, "full").otherwise("excess"))
