@@ -63,8 +63,8 @@ def _pack(path: str, end_id: int, length: int, most_open: int, batches: Iterator
     end, width = np.array([end_id], IDS).tobytes(), IDS.itemsize
     for batch in sliced(batches):
         pieces = []
-        for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
-            ids = encoder.encode(text.as_py()) + end
+        for doc, ids in zip(batch["id"].to_pylist(), encoder.encode_all(batch["text"])):
+            ids += end
             total = len(ids) // width
             cuts = [0, *range(total % length or length, total + 1, length)]
             pieces += [(doc, k, a, b - a, ids[a * width:b * width]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -69,8 +69,8 @@ def _write_ids(folder: str, path: str, end_id: int, dtype: str, batches: Iterato
         for batch in sliced(batches):
             unnamed += batch["id"].null_count
             docs.append(batch["id"].fill_null(NO_ID).to_numpy(zero_copy_only=False).astype(OFFSETS))
-            for text in batch["text"]:
-                ids = np.append(np.frombuffer(encoder.encode(text.as_py()), IDS), end_id).astype(dtype)
+            for text_ids in encoder.encode_all(batch["text"]):
+                ids = np.append(np.frombuffer(text_ids, IDS), end_id).astype(dtype)
                 sizes.append(len(ids))
                 out.write(ids.tobytes())
 

@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -304,6 +305,28 @@ def test_part_encoder_gives_the_ids_of_whole_texts():
         assert np.frombuffer(encoder.encode(text), IDS).tolist() == whole
 
 
+def test_batches_encode_each_different_word_once():
+    """Words met with other signs, or in an earlier batch, aren't encoded again
+    (texts made up for the test)."""
+    encoder, calls = TextEncoder(VOCABULARY), Counter()
+    tokenize = encoder.tokenize
+    encoder.tokenize = lambda word: calls.update([word]) or tokenize(word)
+    texts = ["so alpha, beta. alpha", None, "", "so beta, alpha.\nbeta! " + "one\n" * 3000 + "two"]
+    for _ in range(2):
+        found = encoder.encode_all(pa.array(texts))
+        assert [np.frombuffer(x, IDS).tolist() for x in found] == [
+            encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert len(calls) == 7 and set(calls.values()) == {1}
+
+
+def test_known_parts_stay_within_their_bytes():
+    encoder = TextEncoder(VOCABULARY, keep=2000)
+    for k in range(20):
+        text = " ".join(f"word{chr(97 + k)}{chr(97 + i)}" for i in range(20)) + " " + "x1" * 50 * k
+        assert np.frombuffer(encoder.encode(text), IDS).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert all(known.parts.nbytes + known.ids.nbytes <= 2000 for known in (encoder.parts, encoder.pieces))
+
+
 def test_few_links_are_found_by_the_graph(spark, monkeypatch):
     """Twenty near copies among vectors without any: planted queries show that
     the graph finds them, so nothing is compared exactly."""
