@@ -72,6 +72,7 @@ def _pack(path: str, end_id: int, length: int, most_open: int, batches: Iterator
         rows = [(*p, base + sequence, offset) for p in pieces for sequence, offset in [sequences.place(p[3])]]
         yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), SCHEMA)] if rows else
                               [pa.array([], f.type) for f in SCHEMA], schema=SCHEMA)
+    encoder.forget()
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",

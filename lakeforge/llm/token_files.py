@@ -75,6 +75,7 @@ def _write_ids(folder: str, path: str, end_id: int, dtype: str, batches: Iterato
                 out.write(ids.tobytes())
 
     _publish(folder, f"ids-{part}.bin", attempt, write)
+    encoder.forget()
     if sizes:
         own = np.concatenate(docs)
         _publish(folder, f"docs-{part}.bin", attempt, lambda out: out.write(own.tobytes()))

@@ -140,12 +140,18 @@ class TextEncoder:
     marked by a blank in front, as no other part begins with white space.
     """
 
-    def __init__(self, path: str, keep: int = 24 << 20):
+    def __init__(self, path: str, keep: int = 12 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.tokenize = self.tokenizer.model.tokenize
-        self.parts, self.pieces = KnownIds(keep), KnownIds(keep)
+        self.tokenize, self.keep = self.tokenizer.model.tokenize, keep
+        self.forget()
+
+    def forget(self) -> None:
+        """Give back the memory of all parts held, as a Python worker lives on
+        after its task."""
+        self.parts, self.pieces = KnownIds(self.keep), KnownIds(self.keep)
+        pa.default_memory_pool().release_unused()
 
     def direct(self, piece: str) -> bytes:
         """The ids of a piece that isn't cut further.  Latin letters are always

@@ -327,6 +327,15 @@ def test_known_parts_stay_within_their_bytes():
         assert all(known.parts.nbytes + known.ids.nbytes <= 2000 for known in (encoder.parts, encoder.pieces))
 
 
+def test_packing_leaves_no_parts_in_the_worker(monkeypatch):
+    """A worker lives on after its task, so what it holds weighs on later steps."""
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: type("Task", (), {"partitionId": lambda self: 0})())
+    batch = pa.record_batch([pa.array([1]), pa.array(["some words to hold"])], names=["id", "text"])
+    assert sum(b.num_rows for b in packing._pack(VOCABULARY, 2, 64, 8, iter([batch]))) == 1
+    encoder = packing.text_encoder(VOCABULARY)
+    assert len(encoder.parts.parts) == len(encoder.pieces.parts) == 0
+
+
 def test_few_links_are_found_by_the_graph(spark, monkeypatch):
     """Twenty near copies among vectors without any: planted queries show that
     the graph finds them, so nothing is compared exactly."""
