@@ -240,6 +240,31 @@ def test_pair_counts_match_brute_force(spark):
     assert got == {k: v for k, v in want.items() if v >= 2}
 
 
+def test_pair_counts_ignore_nulls_and_repeats(spark):
+    rows = [("o1", "a"), ("o1", "b"), ("o1", "b"), ("o2", "a"), ("o2", "b"), ("o2", None), ("o3", None), ("o3", "a"),
+            (None, "a"), (None, "b"), ("o4", "c"), ("o4", "a")]
+    df = spark.createDataFrame(rows, "o string, p string")
+    for hot in (1, 10):
+        assert {tuple(r) for r in graph.pair_counts(df, "o", "p", 2, hot_basket_items=hot).collect()} == {("a", "b", 2)}
+        assert {tuple(r) for r in graph.pair_counts(df, "o", "p", 1, hot_basket_items=hot).collect()} == {("a", "b", 2), ("a", "c", 1)}
+
+
+def test_recommend_linked_scores_and_ranks_after_one_shuffle(spark):
+    owned = spark.createDataFrame([("c1", "a"), ("c1", "a"), ("c1", None), ("c2", "b")], "c string, p string")
+    links = spark.createDataFrame([("a", "b", 2), ("a", "d", 2), ("b", "d", 5)], "item_a string, item_b string, n long")
+    got = graph.recommend_linked(owned, links, "c", "p", 2)
+    assert sorted(map(tuple, got.collect())) == [("c1", 1, "b", 2, 1), ("c1", 2, "d", 2, 1), ("c2", 1, "d", 5, 1), ("c2", 2, "a", 2, 1)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan.split("Exchange")[0]
+
+
+def test_pair_counts_do_not_broadcast_baskets(spark):
+    df = spark.createDataFrame([("o1", "a"), ("o1", "b"), ("o2", "a"), ("o2", "b")], "o string, p string")
+    pairs = graph.pair_counts(df, "o", "p", 2)
+    joins = [x for x in pairs._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in x and "Inner" in x]
+    assert joins and all("SortMergeJoin" in x for x in joins)
+
+
 def test_jaccard_top_k_matches_brute_force(spark):
     rng = random.Random(9)
     members = [(f"c{c}", f"p{rng.randint(0, 9)}") for c in range(15) for _ in range(rng.randint(1, 5))]
