@@ -60,10 +60,20 @@ def order_changes(wal_rows: DataFrame, keep=()) -> DataFrame:
     return decode_wal_rows(mine, keep).withColumns({"__hi": hi, "__lo": lo})
 
 
-def order_events(wal_rows: DataFrame) -> DataFrame:
+def order_events(wal_rows: DataFrame, by_order: bool = False) -> DataFrame:
     """Distinct change rows of the orders table.  Repeats are dropped after
     decoding, on the raw columns, so the decoding never waits behind a
-    shuffle."""
+    shuffle.
+
+    With ``by_order`` rows without an order id field are left out, and the
+    others are shuffled once, by order id, and sorted in log order, so that
+    following an order's events needs no further shuffle or sort.  A digest
+    stands for the raw text there."""
+    if by_order:
+        mine = order_changes(wal_rows.where(F.col("data").contains("order_id[")), keep=("data",))
+        keys = ["order_id", "__hi", "__lo", "lsn", "xid", "data"]
+        return (mine.withColumn("data", F.unhex(F.sha2("data", 256))).repartition("order_id").groupBy(*keys)
+                .agg(*[F.first(c).alias(c) for c in mine.columns if c not in keys]).drop("data"))
     decoded = order_changes(wal_rows.withColumn("__data", F.col("data")), keep=("__data",))
     return decoded.dropDuplicates(["lsn", "xid", "__data"]).drop("__data")
 

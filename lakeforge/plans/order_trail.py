@@ -21,23 +21,26 @@ def order_audit_trail(order_feed: DataFrame, wal_rows: DataFrame) -> DataFrame:
     """One row per event and field whose value the event changed, with the old
     and new value as text.
 
-    An order's events follow its snapshot row in log order; a missing or
-    deleted order has null in every field.  One shuffle by order brings
-    snapshot and events together.
+    An order's first event changes its snapshot row, each later one what the
+    event before it left; a missing or deleted order has null in every field.
+    Snapshot and events are each shuffled once, by order, and joined there.
     """
     image = F.struct(*FIELDS)
-    before = order_snapshot(order_feed).select("order_id", image.alias("new"))
-    events = order_events(wal_rows).where("order_id is not null").select(
+    before = order_snapshot(order_feed).select("order_id", image.alias("snapshot"))
+    events = order_events(wal_rows, by_order=True).where("lsn is not null").select(
         "order_id", "lsn", "xid", F.col("_cdc_op").alias("operation"), "__hi", "__lo",
         F.when(F.col("_cdc_op") != "DELETE", image).alias("new"))
     in_order = Window.partitionBy("order_id").orderBy(F.col("__hi").asc_nulls_first(), F.col("__lo").asc_nulls_first())
-    states = (events.unionByName(before, allowMissingColumns=True)
-              .withColumn("old", F.lag("new").over(in_order)).where("lsn is not null"))
+    states = (events.withColumns({"place": F.row_number().over(in_order), "old": F.lag("new").over(in_order)})
+              .join(before, "order_id", "left")
+              .withColumn("old", F.when(F.col("place") == 1, F.col("snapshot")).otherwise(F.col("old"))))
     changes = F.array(*[
         F.when(~F.col("old")[f].eqNullSafe(F.col("new")[f]),
                F.struct(F.lit(f).alias("field"), _text("old", f).alias("old_value"), _text("new", f).alias("new_value")))
         for f in FIELDS])
-    return (states.select("order_id", "lsn", "xid", "operation", F.explode(F.array_compact(changes)).alias("c"))
+    # not a filter, which Spark would move below the shuffle, where it decodes every row once more
+    changes = F.when(F.col("order_id").isNotNull(), F.array_compact(changes))
+    return (states.select("order_id", "lsn", "xid", "operation", F.explode(changes).alias("c"))
             .select("order_id", "lsn", "xid", "operation", "c.*"))
 
 

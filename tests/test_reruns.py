@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions import wal
 from lakeforge.operators.layout import compact
-from lakeforge.plans import cdc, history
+from lakeforge.plans import cdc, history, order_trail
 from lakeforge.sources import files, loads
 from lakeforge.streaming import counts, ingest
 
@@ -91,3 +91,23 @@ def test_revenue_at_latest_rates(spark):
     found = {r["currency"]: (float(r["revenue_inr"]), r["rate_date"], r["revenue"])
              for r in history.revenue_at_latest_rates(orders, lines, rates).collect()}
     assert found == {"INR": (20.0, None, 20.0), "USD": (20.0, day, 10.0), "EUR": (20.0, None, None)}
+
+
+def test_audit_trail_of_repeated_and_odd_log_rows_shuffles_each_side_once(spark):
+    # made-up orders and log rows
+    texts = ", ".join(f"{c} string" for c in (*cdc.ORDER_COLUMNS, "source_file"))
+    feed = spark.createDataFrame([("O1", "C1", *[None] * 6, "Web", "f1", 1), ("O1", "C0", *[None] * 6, "Web", "f0", 0),
+                                  (None, "C9", *[None] * 6, "Web", "f1", 1)], f"{texts}, ingested_at int")
+    change = "table public.orders: {}: order_id[text]:{} customer_id[text]:'{}' order_channel[text]:'Web'"
+    log = [("0/2", 2, change.format("UPDATE", "'O1'", "C2")), ("0/10", 3, "table public.orders: DELETE: order_id[text]:'O1'"),
+           ("0/3", 2, change.format("UPDATE", "'O1'", "C2")), ("0/4", 2, change.format("INSERT", "'O2'", "C3")),
+           ("0/5", 2, change.format("UPDATE", "null", "C4")), ("0/6", 2, "table public.orders: DELETE: (no-tuple-data)"),
+           (None, 2, change.format("UPDATE", "'O1'", "C5")), ("0/7", 2, None)]
+    trail = order_trail.order_audit_trail(feed, spark.createDataFrame(log * 2, "lsn string, xid long, data string"))
+    assert {tuple(r) for r in trail.collect()} == {
+        ("O1", "0/2", 2, "UPDATE", "customer_id", "C1", "C2"), ("O1", "0/10", 3, "DELETE", "customer_id", "C2", None),
+        ("O1", "0/10", 3, "DELETE", "order_channel", "Web", None), ("O2", "0/4", 2, "INSERT", "customer_id", None, "C3"),
+        ("O2", "0/4", 2, "INSERT", "order_channel", None, "Web")}
+    assert trail.count() == 5
+    plan = trail.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
